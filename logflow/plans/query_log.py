@@ -53,3 +53,39 @@ def audit_query_log(spark: SparkSession, folder: str) -> DataFrame:
     return cl.audit_statements(once, rules, "sql_text").select(
         "query_id", "ts", "user_host", "rule", "severity"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+DISTINCT_STATEMENTS_SQL = "SELECT DISTINCT * FROM query_log"
+
+SLOW_STATEMENTS_SQL = "SELECT DISTINCT * FROM query_log WHERE query_time_us > 10000000"
+
+SLOW_OR_UNINDEXED_SQL = (
+    "SELECT DISTINCT * FROM query_log WHERE query_time_us > 10000000 OR used_index = false"
+)
+
+THROTTLED_UNINDEXED_SQL = """
+WITH q AS (SELECT DISTINCT * FROM query_log),
+u AS (
+  SELECT * FROM q WHERE query_time_us <= 10000000 AND used_index = false
+  QUALIFY row_number() OVER (PARTITION BY epoch_us(ts) // 60000000 ORDER BY ts, query_id) <= 10
+)
+SELECT * FROM q WHERE query_time_us > 10000000
+UNION ALL
+SELECT * FROM u
+"""
+
+HOURLY_LOAD_SQL = """
+WITH q AS (SELECT DISTINCT query_id, ts, db, query_time_us, used_index FROM query_log)
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, db, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE query_time_us > 10000000)::BIGINT AS n_slow,
+       count(*) FILTER (WHERE used_index = false)::BIGINT AS n_unindexed,
+       sum(query_time_us)::BIGINT AS total_time_us, max(query_time_us) AS max_time_us
+FROM q GROUP BY ALL
+"""
+
+AUDIT_STATEMENT_MATCHES_SQL = """
+WITH q AS (SELECT DISTINCT query_id, ts, user_host, sql_text FROM query_log)
+SELECT q.query_id, q.ts, q.user_host, r.rule, r.severity
+FROM q JOIN audit_rules r ON regexp_matches(q.sql_text, r.pattern)
+"""

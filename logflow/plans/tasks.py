@@ -81,3 +81,103 @@ def task_subtree_counts(spark: SparkSession, folder: str) -> DataFrame:
 def task_completion_latency(spark: SparkSession, folder: str) -> DataFrame:
     done = read_table(spark, folder, "task_completions")
     return tk.completion_latency(nodes(spark, folder), done, ROOT)
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+_SEGMENTS = "string_split(substr(path, 7), '/')"
+_IS_TASK = f"(path LIKE '/jobs/%' AND len({_SEGMENTS}) = 3 AND NOT list_contains({_SEGMENTS}, ''))"
+_FLAG_TYPE = "json_type(payload, '$.is_handle')"
+_STATE = f"""(CASE
+  WHEN payload IS NULL OR NOT json_valid(payload) THEN 'invalid'
+  WHEN json_type(payload) <> 'OBJECT' OR NOT json_exists(payload, '$.is_handle') THEN 'invalid'
+  WHEN {_FLAG_TYPE} IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       AND CAST(json_extract(payload, '$.is_handle') AS DOUBLE) = 1 THEN 'handled'
+  WHEN {_FLAG_TYPE} = 'BOOLEAN' AND CAST(json_extract(payload, '$.is_handle') AS BOOLEAN) THEN 'handled'
+  ELSE 'pending' END)"""
+_TASKS = f"""tasks AS (
+  SELECT *, {_STATE} AS state, {_SEGMENTS}[1] AS grp, {_SEGMENTS}[2] AS task, {_SEGMENTS}[3] AS slot
+  FROM task_nodes WHERE {_IS_TASK})"""
+
+TASK_NODES_SQL = f"SELECT path, payload, {_SEGMENTS} AS segments FROM task_nodes WHERE {_IS_TASK}"
+
+PENDING_TASKS_SQL = f"WITH {_TASKS} SELECT path, payload FROM tasks WHERE state = 'pending'"
+
+FREE_PENDING_RANKED_SQL = f"""
+WITH {_TASKS}
+SELECT CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS rank, path, payload
+FROM tasks WHERE state = 'pending' AND path NOT IN (SELECT path FROM task_locks)
+ORDER BY path LIMIT 10
+"""
+
+FIRST_FREE_PENDING_SQL = f"""
+WITH {_TASKS}
+SELECT path, payload FROM tasks
+WHERE state = 'pending' AND path NOT IN (SELECT path FROM task_locks)
+ORDER BY path LIMIT 1
+"""
+
+BACKLOG_SQL = f"""
+WITH {_TASKS}
+SELECT grp, task, count(*)::BIGINT AS n_slots,
+       count(*) FILTER (WHERE state = 'pending')::BIGINT AS n_pending,
+       count(*) FILTER (WHERE state = 'handled')::BIGINT AS n_handled,
+       count(*) FILTER (WHERE state = 'invalid')::BIGINT AS n_invalid,
+       count(*) FILTER (WHERE state = 'pending' AND path IN (SELECT path FROM task_locks))::BIGINT AS n_held,
+       min(slot) FILTER (WHERE state = 'pending') AS oldest_pending
+FROM tasks GROUP BY grp, task
+"""
+
+STALE_LOCKS_SQL = f"""
+SELECT l.path, l.owner, l.session_id,
+  CASE WHEN n.path IS NULL THEN 'missing'
+       WHEN NOT {_IS_TASK.replace('path', 'n.path')} THEN 'not_task'
+       WHEN {_STATE.replace('payload', 'n.payload')} = 'handled' THEN 'handled'
+       ELSE 'invalid' END AS reason
+FROM task_locks l LEFT JOIN task_nodes n ON l.path = n.path
+WHERE n.path IS NULL OR NOT {_IS_TASK.replace('path', 'n.path')}
+   OR {_STATE.replace('payload', 'n.payload')} <> 'pending'
+"""
+
+PAYLOAD_PROBLEMS_SQL = f"""
+SELECT path, payload,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN NOT json_valid(payload) THEN 'not_json'
+       WHEN json_type(payload) <> 'OBJECT' THEN 'not_object'
+       ELSE 'no_flag' END AS problem
+FROM task_nodes
+WHERE {_IS_TASK} AND (payload IS NULL OR NOT json_valid(payload)
+      OR json_type(payload) <> 'OBJECT' OR NOT json_exists(payload, '$.is_handle'))
+"""
+
+ORPHANS_SQL = """
+SELECT path, regexp_extract(path, '^(.+)/[^/]*$', 1) AS missing_parent FROM task_nodes
+WHERE path LIKE '/%' AND len(string_split(substr(path, 2), '/')) >= 2
+  AND regexp_extract(path, '^(.+)/[^/]*$', 1) NOT IN (SELECT path FROM task_nodes)
+"""
+
+SUBTREE_COUNTS_SQL = f"""
+WITH {_TASKS},
+anc AS (
+  SELECT '/jobs' AS path, state FROM tasks
+  UNION ALL SELECT '/jobs/' || grp, state FROM tasks
+  UNION ALL SELECT '/jobs/' || grp || '/' || task, state FROM tasks
+)
+SELECT path, count(*)::BIGINT AS n_tasks,
+       count(*) FILTER (WHERE state = 'pending')::BIGINT AS n_pending,
+       count(*) FILTER (WHERE state = 'handled')::BIGINT AS n_handled,
+       count(*) FILTER (WHERE state = 'invalid')::BIGINT AS n_invalid
+FROM anc GROUP BY path
+"""
+
+COMPLETION_LATENCY_SQL = f"""
+WITH {_TASKS},
+done AS (SELECT path, min(finished_at) AS done_at FROM task_completions GROUP BY path),
+lat AS (
+  SELECT grp, task,
+         (epoch_us(done_at) - epoch_us(try_strptime(slot, '%Y.%m.%d.%H')::TIMESTAMP AT TIME ZONE 'UTC'))
+           / 3600000000.0 AS h
+  FROM tasks JOIN done USING (path)
+)
+SELECT grp, task, count(*)::BIGINT AS n_completed, avg(h) AS mean_latency_h, max(h) AS max_latency_h
+FROM lat GROUP BY grp, task
+"""

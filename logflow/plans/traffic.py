@@ -117,3 +117,45 @@ def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_count_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return tr.window_count_quantiles(api_traffic_batch(spark, folder))
+
+
+def backfill_window_counts(
+    spark: SparkSession,
+    requests_df: DataFrame,
+    table: str,
+    day,
+    size: str = "60 seconds",
+    slide: str = "20 seconds",
+) -> DataFrame:
+    """Recompute one UTC day of sliding-window path counts and upsert it into ``table``.
+
+    ``table`` is a Parquet window-count table partitioned by ``day`` (UTC date
+    of ``window_start``).  Windows starting in ``day`` are recomputed from
+    ``requests_df`` (counted requests of the whole topic; only event times
+    from ``day`` to one window length past it are read) and replace that
+    day's partition with dynamic partition overwrite; other days are left as
+    they are.  The recomputed rows are checkpointed before the overwrite, so
+    the write never reads the partition it replaces.  Returns the table.
+    """
+    from logflow.functions.time import utc_date
+    from logflow.session import checkpoint_root
+
+    checkpoint_root(spark)
+    start = F.lit(day).cast("date").cast("timestamp")
+    day_start = F.to_utc_timestamp(start, session_zone(spark))
+    horizon = day_start + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {size}")
+    scoped = requests_df.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon))
+    fresh = (
+        win.sliding_count(scoped, "path", "ts", size, slide)
+        .withColumn("day", utc_date("window_start"))
+        .filter(F.col("day") == F.lit(day).cast("date"))
+        .checkpoint(eager=True)
+    )
+    (
+        fresh.repartition("day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
+    return spark.read.parquet(table)
