@@ -15,6 +15,18 @@ from logflow.functions import access_log as al
 RECORD_ID = ["topic", "partition", "offset"]
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Remove repeated copies of rows.
+
+    The logs here repeat records as exact copies (same id, same content), so
+    de-duplicating on the id equals dropping identical rows.  ``distinct()``
+    plans as a hash aggregate whose map side already drops local copies, while
+    ``dropDuplicates(id)`` keeps ``first()`` of every other column, which
+    forces a sort-based aggregate when those columns are strings.
+    """
+    return df.distinct()
+
+
 def decode_lines(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``raw``, the value decoded as UTF-8 (invalid bytes become U+FFFD)."""
     return records.withColumn("raw", al.decode_utf8(value))
@@ -76,15 +88,22 @@ def rejected_lines(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     id appears once even when the record was delivered twice.
     """
     out = parsed.filter(F.col("status") != al.STATUS_OK).select(*RECORD_ID, "raw", "status")
-    return out.dropDuplicates(RECORD_ID) if dedupe else out
+    return drop_copies(out) if dedupe else out
 
 
 def counted_requests(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Requests that carry an event time (``ok`` or ``bad_uri``), once per record id.
 
-    Copies of a record are identical, so the filter runs before the de-duplication
-    and only the narrow projection ``topic, partition, offset, ts, path`` (plus
-    ``extra``) is shuffled by record id.
+    Copies of a record are identical, so de-duplication is a hash aggregate on
+    ``(record id, path, extra...)`` with ``max(ts)``: fixed-width buffers keep it
+    a map-side-combined ``HashAggregate`` (no sort), and only the narrow parsed
+    projection is shuffled.  The event-time filter sits on the aggregate's
+    output, where Catalyst cannot push it below the parse (a pushed-down
+    ``ts IS NOT NULL`` would run the line regex a second time on every row).
+    A cheap necessary condition -- the line contains ``" uri["`` -- drops junk
+    lines before the shuffle.
     """
-    keep = [*RECORD_ID, "ts", "path", *(extra or [])]
-    return parsed.filter(F.col("ts").isNotNull()).select(*keep).dropDuplicates(RECORD_ID)
+    extra = list(extra or [])
+    maybe = parsed.filter(F.coalesce(F.col("raw").contains(" uri["), F.lit(False)))
+    once = maybe.groupBy(*RECORD_ID, "path", *extra).agg(F.max("ts").alias("ts"))
+    return once.filter(F.col("ts").isNotNull()).select(*RECORD_ID, "ts", "path", *extra)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.operators.access_log import drop_copies
 from logflow.operators.ordered import neighbor_in_order
 
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
@@ -23,8 +24,11 @@ CHANGE_KEY = ["tbl", "row_id"]
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per ``seq`` with all columns unchanged (replayed copies removed)."""
-    return events.dropDuplicates(["seq"])
+    """One row per ``seq`` with all columns unchanged (replayed copies removed).
+
+    Replayed copies are identical events, so this drops identical rows.
+    """
+    return drop_copies(events)
 
 
 def row_changes(events: DataFrame) -> DataFrame:

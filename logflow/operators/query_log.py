@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from logflow.functions.sql_text import fingerprint
 from logflow.functions.time import utc_floor
+from logflow.operators.access_log import drop_copies
 
 SLOW_THRESHOLD_US = 10_000_000
 
 
 def dedupe_statements(log: DataFrame) -> DataFrame:
-    """One row per ``query_id`` with all columns unchanged."""
-    return log.dropDuplicates(["query_id"])
+    """One row per ``query_id`` with all columns unchanged (rotation copies are identical)."""
+    return drop_copies(log)
 
 
 def is_slow(threshold_us: int = SLOW_THRESHOLD_US):
