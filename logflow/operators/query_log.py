@@ -127,11 +127,14 @@ def time_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def unindexed_by_client(log: DataFrame) -> DataFrame:
-    """Per client (``user_host``): statements, unindexed statements and their share."""
+    """Per client (``user_host``): statements, unindexed, unknown index use and the unindexed share."""
     once = dedupe_statements(log.select("query_id", "user_host", "used_index"))
     return (
         once.groupBy("user_host")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(unindexed()).alias("n_unindexed"))
-        .filter(F.col("n_unindexed") > 0)
-        .withColumn("share_unindexed", F.col("n_unindexed") / F.col("n"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(unindexed()).alias("n_unindexed"),
+            F.count_if(F.col("used_index").isNull()).alias("n_unknown"),
+        )
+        .withColumn("share", F.col("n_unindexed") / F.col("n"))
     )

@@ -160,19 +160,22 @@ def audit_string_widths(
 
 
 def width_violations(df: DataFrame, key: str, widths: list[tuple[str, int]]) -> DataFrame:
-    """Every value longer than its declared width: ``key, column_name, declared, n_chars, n_bytes``."""
+    """Every value longer than its declared width: ``key, column_name, chars, bytes, declared``.
+
+    Characters are code points counted without trimming; nulls never violate.
+    """
     items = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.lit(n).alias("declared"),
-                F.char_length(F.col(c)).alias("n_chars"),
-                F.octet_length(F.col(c)).alias("n_bytes"),
+                F.char_length(F.col(c)).cast("long").alias("chars"),
+                F.octet_length(F.col(c)).cast("long").alias("bytes"),
+                F.lit(n).cast("int").alias("declared"),
             )
             for c, n in widths
         ]
     )
-    over = F.filter(items, lambda s: s["n_chars"] > s["declared"])
+    over = F.filter(items, lambda s: s["chars"] > s["declared"])
     return df.select(F.col(key), F.explode(over).alias("v")).select(
-        key, "v.column_name", "v.declared", "v.n_chars", "v.n_bytes"
+        key, "v.column_name", "v.chars", "v.bytes", "v.declared"
     )

@@ -129,33 +129,39 @@ def backfill_window_counts(
 ) -> DataFrame:
     """Recompute one UTC day of sliding-window path counts and upsert it into ``table``.
 
-    ``table`` is a Parquet window-count table partitioned by ``day`` (UTC date
-    of ``window_start``).  Windows starting in ``day`` are recomputed from
-    ``requests_df`` (counted requests of the whole topic; only event times
-    from ``day`` to one window length past it are read) and replace that
-    day's partition with dynamic partition overwrite; other days are left as
-    they are.  The recomputed rows are checkpointed before the overwrite, so
-    the write never reads the partition it replaces.  Returns the table.
+    ``table`` is a Parquet window-count table (``path, window_start,
+    window_end, n``) partitioned by ``day``, the UTC date of ``window_start``.
+    Windows starting in ``day`` are recomputed from ``requests_df`` (counted
+    requests of the whole topic; only event times from ``day`` to one window
+    length past it are read).  Within that day's partition, recomputed rows
+    replace rows with the same ``(path, window_start)`` or are inserted, and
+    other rows stay; the merged partition is checkpointed, so the write never
+    reads what it replaces, and written back with dynamic partition overwrite.
+    Other days are not touched.  Running it again gives the same table.
+    Returns the table.
     """
     from logflow.functions.time import utc_date
     from logflow.session import checkpoint_root
 
     checkpoint_root(spark)
-    start = F.lit(day).cast("date").cast("timestamp")
-    day_start = F.to_utc_timestamp(start, session_zone(spark))
+    the_day = F.lit(day).cast("date")
+    day_start = F.to_utc_timestamp(the_day.cast("timestamp"), session_zone(spark))
     horizon = day_start + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {size}")
     scoped = requests_df.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon))
     fresh = (
         win.sliding_count(scoped, "path", "ts", size, slide)
         .withColumn("day", utc_date("window_start"))
-        .filter(F.col("day") == F.lit(day).cast("date"))
-        .checkpoint(eager=True)
+        .filter(F.col("day") == the_day)
     )
+    current = spark.read.parquet(table).filter(F.col("day") == the_day)
+    kept = current.join(fresh.select("path", "window_start"), ["path", "window_start"], "left_anti")
+    cols = ["path", "window_start", "window_end", "n", "day"]
+    merged = kept.select(*cols).unionByName(fresh.select(*cols)).checkpoint(eager=True)
     (
-        fresh.repartition("day")
+        merged.repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table)
     )
-    return spark.read.parquet(table)
+    return spark.read.parquet(table).select("path", "window_start", "window_end", "n")
