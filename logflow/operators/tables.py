@@ -8,7 +8,7 @@ data itself is one distributed aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The largest row, in bytes, that the string columns of one row may use together.
@@ -81,8 +81,11 @@ def choose_key(df: DataFrame, candidates: list[tuple[str, str]]) -> DataFrame:
         F.coalesce("n_duplicate", F.lit(0)).cast("long").alias("n_duplicate"),
     )
     ok = (F.col("n_null") == 0) & (F.col("n_duplicate") == 0)
-    first_ok = measured.filter(ok).agg(F.min("position")).scalar()
-    return measured.withColumn("chosen", F.coalesce(F.col("position") == first_ok, F.lit(False)))
+    # One row per candidate index: a window over all of them is tiny.
+    first_ok = F.min(F.when(ok, F.col("position"))).over(Window.partitionBy(F.lit(0)))
+    return measured.withColumn(
+        "chosen", F.coalesce(F.col("position") == first_ok, F.lit(False))
+    ).orderBy("position")
 
 
 def write_key_ordered(df: DataFrame, key: list[str] | str, path: str, num_partitions: int | None = None) -> None:
