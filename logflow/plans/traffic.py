@@ -145,7 +145,7 @@ def backfill_window_counts(
 
     checkpoint_root(spark)
     the_day = F.lit(day).cast("date")
-    day_start = F.to_utc_timestamp(the_day.cast("timestamp"), session_zone(spark))
+    day_start = F.timestamp_seconds(F.unix_date(the_day).cast("long") * 86400)
     horizon = day_start + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {size}")
     scoped = requests_df.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon))
     fresh = (

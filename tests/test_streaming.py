@@ -115,3 +115,27 @@ def test_late_updates_final_values_equal_batch(spark, sf001):
     got = {(r.path, r.window_start, r.n) for r in streams.api_traffic_late_updates(spark, sf001).collect()}
     want = {(r.path, r.window_start, r.n) for r in traffic.api_traffic_batch(spark, sf001).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", ["api_traffic_batch", "parse_status_by_hour", "daily_path_rollup", "api_window_reports"])
+def test_results_do_not_depend_on_the_session_zone(spark, tiny, job):
+    from pyspark.sql import types as T
+
+    from logflow.plans import traffic
+
+    def snapshot():
+        df = getattr(traffic, job)(spark, tiny)
+        cols = [
+            F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+            else F.unix_date(f.name).alias(f.name) if isinstance(f.dataType, T.DateType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+        return sorted(map(repr, df.select(*cols).collect()))
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
