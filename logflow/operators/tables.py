@@ -94,8 +94,10 @@ def write_key_ordered(df: DataFrame, key: list[str] | str, path: str, num_partit
     Readers then skip files and row groups by key range from Parquet min/max
     statistics.
     """
+    from logflow.session import partitions_for
+
     keys = [key] if isinstance(key, str) else list(key)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 

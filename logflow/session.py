@@ -15,13 +15,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and it is
-    used as given.  Only when the session leaves it unset (a local session, a
-    test) is a fresh local folder created and recorded in the session, so that
-    later calls in the same session agree.
+    used as given (or, failing that, the SparkContext's checkpoint folder).
+    Only a local session (a test, a laptop) that leaves both unset gets a fresh
+    local folder, recorded in the session so later calls agree; a cluster
+    session without one is an error, never a machine-local folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="logflow-")
+        existing = _rdd_checkpoint_dir(spark)
+        if existing:
+            root = existing
+        elif _is_local(spark):
+            root = tempfile.mkdtemp(prefix="logflow-")
+        else:
+            raise ValueError(
+                f"set {CHECKPOINT_CONF} to storage shared by all executors; "
+                "a machine-local folder cannot hold checkpoints on a cluster"
+            )
         spark.conf.set(CHECKPOINT_CONF, root)
     try:
         if spark.sparkContext.getCheckpointDir() is None:
@@ -31,6 +41,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _rdd_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return False
+
+
+def partitions_for(df, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """A partition count that keeps about ``bytes_per_partition`` per partition.
+
+    Uses the optimizer's size estimate of ``df`` (file sizes scaled by the
+    projected columns), never fewer than ``spark.sql.shuffle.partitions``.
+    """
+    spark = df.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return floor
+    return max(floor, min(1_000_000, -(-size // bytes_per_partition)))
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
