@@ -89,3 +89,12 @@ WITH q AS (SELECT DISTINCT query_id, ts, user_host, sql_text FROM query_log)
 SELECT q.query_id, q.ts, q.user_host, r.rule, r.severity
 FROM q JOIN audit_rules r ON regexp_matches(q.sql_text, r.pattern)
 """
+
+CLIENT_INDEX_USE_SQL = """
+WITH q AS (SELECT DISTINCT query_id, user_host, used_index FROM query_log)
+SELECT user_host, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE used_index = false)::BIGINT AS n_unindexed,
+       count(*) FILTER (WHERE used_index IS NULL)::BIGINT AS n_unknown,
+       (count(*) FILTER (WHERE used_index = false))::DOUBLE / count(*) AS share
+FROM q GROUP BY user_host
+"""

@@ -27,6 +27,7 @@ CASES = [
     (query_log.throttle_unindexed, query_log.THROTTLED_UNINDEXED_SQL),
     (query_log.slow_log_hourly, query_log.HOURLY_LOAD_SQL),
     (query_log.audit_query_log, query_log.AUDIT_STATEMENT_MATCHES_SQL),
+    (query_log.unindexed_by_client, query_log.CLIENT_INDEX_USE_SQL),
     (tasks.task_nodes_at_depth, tasks.TASK_NODES_SQL),
     (tasks.pending_tasks, tasks.PENDING_TASKS_SQL),
     (tasks.task_pick, tasks.FIRST_FREE_PENDING_SQL),
