@@ -61,15 +61,21 @@ def partitions_for(df, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     Uses the optimizer's size estimate of ``df`` (file sizes scaled by the
     projected columns), never fewer than ``spark.sql.shuffle.partitions``.
     """
-    spark = df.sparkSession
-    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = estimated_bytes(df)
+    if size is None:
         return floor
     return max(floor, min(1_000_000, -(-size // bytes_per_partition)))
 
 
+def estimated_bytes(df) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
