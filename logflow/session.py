@@ -59,15 +59,24 @@ def partitions_for(df, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     """A partition count that keeps about ``bytes_per_partition`` per partition.
 
     Uses the optimizer's size estimate of ``df`` (file sizes scaled by the
-    projected columns), never fewer than ``spark.sql.shuffle.partitions``.
+    projected columns), and never fewer partitions than the cluster's default
+    parallelism, so every core has work on small inputs.
     """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    floor = default_parallelism(df.sparkSession)
     size = estimated_bytes(df)
     if size is None:
         return floor
     return max(floor, min(1_000_000, -(-size // bytes_per_partition)))
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (falls back to the shuffle-partition setting)."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # Spark Connect sessions expose no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(df) -> int | None:
     """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
     try:
