@@ -62,7 +62,12 @@ def parse_lines(lines: DataFrame, raw: str = "raw", offset: str = al.DEFAULT_OFF
         .otherwise(F.lit(al.STATUS_OK))
     )
     path = F.when(status == al.STATUS_OK, al.decode_path(F.col("_raw_path"))).otherwise(F.lit(""))
-    return staged.select(*cols, "ts", path.alias("path"), status.alias("status"))
+    # The parsed fields come out of a one-row generator: Catalyst keeps any
+    # later filter on them above it, so the line regex is not re-evaluated
+    # inside a pushed-down filter (filters get no common-subexpression
+    # elimination, projections do).
+    fields = F.struct(F.col("ts").alias("ts"), path.alias("path"), status.alias("status"))
+    return staged.select(*cols, F.inline(F.array(fields)))
 
 
 def parse_access_log(
