@@ -99,16 +99,13 @@ def rejected_lines(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
 def counted_requests(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Requests that carry an event time (``ok`` or ``bad_uri``), once per record id.
 
-    Copies of a record are identical, so de-duplication is a hash aggregate on
-    ``(record id, path, extra...)`` with ``max(ts)``: fixed-width buffers keep it
-    a map-side-combined ``HashAggregate`` (no sort), and only the narrow parsed
-    projection is shuffled.  The event-time filter sits on the aggregate's
-    output, where Catalyst cannot push it below the parse (a pushed-down
-    ``ts IS NOT NULL`` would run the line regex a second time on every row).
-    A cheap necessary condition -- the line contains ``" uri["`` -- drops junk
-    lines before the shuffle.
+    The event-time filter runs before the shuffle (the parsed fields come out of
+    a generator, so it cannot be pushed into the parse).  Copies of a record are
+    identical, so de-duplication is a hash aggregate on ``(record id, path,
+    extra...)`` with ``max(ts)``: fixed-width buffers keep it a map-side-combined
+    ``HashAggregate`` (no sort), and only the narrow parsed projection moves.
     """
     extra = list(extra or [])
-    maybe = parsed.filter(F.coalesce(F.col("raw").contains(" uri["), F.lit(False)))
-    once = maybe.groupBy(*RECORD_ID, "path", *extra).agg(F.max("ts").alias("ts"))
-    return once.filter(F.col("ts").isNotNull()).select(*RECORD_ID, "ts", "path", *extra)
+    timed = parsed.filter(F.col("ts").isNotNull())
+    once = timed.groupBy(*RECORD_ID, "path", *extra).agg(F.max("ts").alias("ts"))
+    return once.select(*RECORD_ID, "ts", "path", *extra)
