@@ -62,6 +62,7 @@ def test_illegal_uris_keep_time(spark, uri):
 
 
 def test_bytes_null_and_invalid_utf8(spark):
+    # Made-up records: a tombstone, deliberately broken UTF-8 and raw CJK bytes.
     rows = [
         (None, None, "t", 0, 0, None, 0),
         (None, b"\xff\x61: 24-01-01 08:00:00 uri[/%C3]", "t", 0, 1, None, 0),

@@ -64,6 +64,7 @@ def _records(spark, rows):
 
 
 def test_offset_gaps_hand_made(spark):
+    # Made-up records of two partitions, with two gaps and a repeated offset.
     rows = [(None, b"v", "t", 0, o, None, 0) for o in (0, 1, 2, 5, 6, 9, 9)]
     rows += [(None, b"v", "t", 1, o, None, 0) for o in (10, 11)]
     got = sorted(tuple(r) for r in tp.offset_gaps(_records(spark, rows)).collect())
@@ -71,6 +72,7 @@ def test_offset_gaps_hand_made(spark):
 
 
 def test_undecodable_and_keyed_text(spark):
+    # Made-up records with deliberately invalid UTF-8 bytes and nulls.
     rows = [
         (b"k", None, "t", 0, 0, None, 0),
         (b"k", b"\xff", "t", 0, 1, None, 0),
@@ -86,6 +88,7 @@ def test_undecodable_and_keyed_text(spark):
 
 
 def test_prepare_size_limit(spark):
+    # Made-up records at and one byte over the request limit.
     big = b"x" * (1_048_576 - 1)
     rows = [(b"k", big, "t", 0, 0, None, 0), (b"kk", big, "t", 0, 1, None, 0), (b"k", None, "t", 0, 2, None, 0)]
     got = {r.offset: (r.size, r.status) for r in tp.prepare_records(_records(spark, rows)).collect()}
