@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logflow.operators import tasks as tk
 from logflow.session import run_folder
-from logflow.sources.tables import read_table
+from logflow.sources.tables import read_table, table_path
 
 ROOT = "/jobs"
 
@@ -19,13 +19,44 @@ def locks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "task_locks")
 
 
-def write_snapshot(spark: SparkSession, snapshot: DataFrame, label: str) -> DataFrame:
-    """Write a tree snapshot as a new table version and return it read back."""
-    out = run_folder(spark, label) + "/task_nodes"
+def write_snapshot(spark: SparkSession, snapshot: DataFrame, out: str) -> DataFrame:
+    """Write a tree snapshot as a new table version at ``out`` (which must not exist yet)
+    and return it read back; the input snapshot is never overwritten."""
     snapshot.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
+def pick_and_complete(
+    spark: SparkSession, nodes_path: str, locks_path: str, out: str, root: str = ROOT
+) -> DataFrame:
+    """Entry point: pick the next free pending task from the snapshot at ``nodes_path``
+    (locks at ``locks_path``) and write the tree with it marked handled to ``out``."""
+    from logflow.sources.schemas import TASK_LOCKS, TASK_NODES
+
+    tree = spark.read.schema(TASK_NODES).parquet(nodes_path)
+    held = spark.read.schema(TASK_LOCKS).parquet(locks_path)
+    picked = tk.pick_task(tree, held, root).select("path")
+    return write_snapshot(spark, tk.mark_handled(tree, picked), out)
+
+
+def mark_handled_snapshot(spark: SparkSession, nodes_path: str, completions_path: str, out: str) -> DataFrame:
+    """Entry point: record completion reports in a new snapshot at ``out``; rerunning on
+    the output changes nothing."""
+    from logflow.sources.schemas import TASK_COMPLETIONS, TASK_NODES
+
+    tree = spark.read.schema(TASK_NODES).parquet(nodes_path)
+    done = spark.read.schema(TASK_COMPLETIONS).parquet(completions_path)
+    return write_snapshot(spark, tk.mark_handled(tree, done), out)
+
+
+def purge_snapshot(spark: SparkSession, nodes_path: str, out: str, root: str = ROOT) -> DataFrame:
+    """Entry point: write the tree without finished leaf tasks to a new snapshot at ``out``."""
+    from logflow.sources.schemas import TASK_NODES
+
+    tree = spark.read.schema(TASK_NODES).parquet(nodes_path)
+    return write_snapshot(spark, tk.purge_handled(tree, root), out)
+
+
 def task_nodes_at_depth(spark: SparkSession, folder: str) -> DataFrame:
     return tk.nodes_at_depth(nodes(spark, folder), ROOT, 3)
 
@@ -44,18 +75,27 @@ def next_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def task_pick_and_complete(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the next free pending task, then store the tree with it marked handled."""
-    tree = nodes(spark, folder)
-    picked = tk.pick_task(tree, locks(spark, folder), ROOT).select("path")
-    return write_snapshot(spark, tk.mark_handled(tree, picked), "task-pick")
+    return pick_and_complete(
+        spark,
+        table_path(folder, "task_nodes"),
+        table_path(folder, "task_locks"),
+        run_folder(spark, "task-pick") + "/task_nodes",
+    )
 
 
 def mark_tasks_handled(spark: SparkSession, folder: str) -> DataFrame:
-    done = read_table(spark, folder, "task_completions")
-    return write_snapshot(spark, tk.mark_handled(nodes(spark, folder), done), "task-marked")
+    return mark_handled_snapshot(
+        spark,
+        table_path(folder, "task_nodes"),
+        table_path(folder, "task_completions"),
+        run_folder(spark, "task-marked") + "/task_nodes",
+    )
 
 
 def purge_handled_tasks(spark: SparkSession, folder: str) -> DataFrame:
-    return write_snapshot(spark, tk.purge_handled(nodes(spark, folder), ROOT), "task-purged")
+    return purge_snapshot(
+        spark, table_path(folder, "task_nodes"), run_folder(spark, "task-purged") + "/task_nodes"
+    )
 
 
 def task_backlog_by_group(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logflow.operators import access_log as alo
 from logflow.operators import traffic as tr
 from logflow.operators import windows as win
-from logflow.session import session_zone
+from logflow.session import run_folder, session_zone
 from logflow.sources.tables import read_table
 
 
@@ -37,8 +37,17 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_records(spark, folder)
 
 
+def write_dead_letters(rejected: DataFrame, out: str) -> None:
+    """Store rejected records (``topic, partition, offset, raw, status``) in a dead-letter folder,
+    partitioned by status so each kind of failure can be replayed on its own."""
+    rejected.write.mode("errorifexists").partitionBy("status").parquet(out)
+
+
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return alo.rejected_lines(parsed_records(spark, folder))
+    """Dead letters of the topic table, written to a dead-letter folder and read back."""
+    out = run_folder(spark, "dead-letter") + "/rejected"
+    write_dead_letters(alo.rejected_lines(parsed_records(spark, folder)), out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "raw", "status")
 
 
 def api_traffic_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_mark_tasks_handled_on_tables_matches_python(spark, sf001):
             assert json.loads(r.payload) == want and r.version == n["version"] + 1
         else:
             assert (r.payload, r.version) == (n["payload"], n["version"])
+
+
+def test_mark_handled_snapshot_rerun_changes_nothing(spark, sf001, scratch):
+    first = plans.mark_handled_snapshot(
+        spark, f"{sf001}/task_nodes.parquet", f"{sf001}/task_completions.parquet", f"{scratch}/v1"
+    )
+    second = plans.mark_handled_snapshot(
+        spark, f"{scratch}/v1", f"{sf001}/task_completions.parquet", f"{scratch}/v2"
+    )
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    with pytest.raises(Exception):
+        plans.mark_handled_snapshot(spark, f"{scratch}/v1", f"{sf001}/task_completions.parquet", f"{scratch}/v1")
