@@ -233,3 +233,18 @@ def test_disorder_report_matches_brute_force(spark, folder, expected):
         newest = v["ts"] if newest is None else max(newest, v["ts"])
     got = {r.path: (r.n, r.n_late, r.max_lag_s) for r in traffic.disorder_report(spark, folder).collect()}
     assert got == {p: tuple(a) for p, a in acc.items()}
+
+
+def test_window_contents_members_match_brute_force(spark, folder, expected):
+    members = defaultdict(list)
+    for v in expected["counted"].values():
+        ts = v["ts"]
+        start = ts - ts % 20
+        while start > ts - 60:
+            members[(v["path"], start)].append(ts)
+            start -= 20
+    got = {
+        (r.path, _epoch(r.window_start)): [_epoch(e.ts) for e in r.elements]
+        for r in traffic.api_window_contents(spark, folder).collect()
+    }
+    assert got == {k: sorted(v) for k, v in members.items()}
