@@ -140,12 +140,14 @@ def history(changes: DataFrame) -> DataFrame:
     """Every distinct change with ``next_seq``, the next change of the same row.
 
     Returns ``tbl, row_id, seq, op, ts, row_after, next_seq``.  The neighbour is
-    found with the skew-safe :func:`neighbor_in_order`, then joined back on
-    ``(tbl, row_id, seq)``, a key that spreads a hot row evenly.
+    found with the skew-safe :func:`neighbor_in_order` on the narrow distinct
+    ``(tbl, row_id, seq)`` (its range sampling and checkpoint then never touch
+    the wide row images), and joined back on ``(tbl, row_id, seq)``, a key that
+    spreads a hot row evenly.
     """
-    once = dedupe_events(changes)
-    nxt = neighbor_in_order(once, CHANGE_KEY, "seq", "next", "next_seq")
-    return once.join(nxt, [*CHANGE_KEY, "seq"], "inner")
+    ids = drop_copies(changes.select(*CHANGE_KEY, "seq"))
+    nxt = neighbor_in_order(ids, CHANGE_KEY, "seq", "next", "next_seq")
+    return dedupe_events(changes).join(nxt, [*CHANGE_KEY, "seq"], "inner")
 
 
 def canonical_image(row_after: Column) -> Column:
@@ -160,18 +162,20 @@ def noop_updates(events: DataFrame) -> DataFrame:
     image equal as parsed JSON (member order and spacing ignored).  Returns
     ``seq, tbl, row_id``.
     """
-    once = dedupe_events(row_changes(events)).select(
-        *CHANGE_KEY, "seq", "op", canonical_image(F.col("row_after")).alias("image")
+    changes = row_changes(events)
+    ids = drop_copies(changes.select(*CHANGE_KEY, "seq"))
+    prev = neighbor_in_order(ids, CHANGE_KEY, "seq", "prev", "prev_seq")
+    images = drop_copies(
+        changes.select(*CHANGE_KEY, "seq", "op", canonical_image(F.col("row_after")).alias("image"))
     )
-    prev = neighbor_in_order(once, CHANGE_KEY, "seq", "prev", "prev_seq")
-    before = once.select(
+    before = images.select(
         *CHANGE_KEY,
         F.col("seq").alias("prev_seq"),
         F.col("op").alias("prev_op"),
         F.col("image").alias("prev_image"),
     )
     return (
-        once.filter(F.col("op") == "UPDATE")
+        images.filter(F.col("op") == "UPDATE")
         .join(prev, [*CHANGE_KEY, "seq"], "inner")
         .join(before, [*CHANGE_KEY, "prev_seq"], "inner")
         .filter(
