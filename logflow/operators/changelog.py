@@ -161,28 +161,59 @@ def noop_updates(events: DataFrame) -> DataFrame:
     The previous change (in ``seq`` order) must be an INSERT or UPDATE and its
     image equal as parsed JSON (member order and spacing ignored).  Returns
     ``seq, tbl, row_id``.
+
+    Row images can be large, so they are not shuffled through the joins: each
+    change is reduced to a digest (64-bit hash and length of its canonical
+    image), pairs are matched on digests, the few candidate pairs are
+    checkpointed once, and only they fetch their canonical images again for an
+    exact comparison.
     """
+    from logflow.session import checkpoint_root
+
+    checkpoint_root(events.sparkSession)
     changes = row_changes(events)
-    ids = drop_copies(changes.select(*CHANGE_KEY, "seq"))
-    prev = neighbor_in_order(ids, CHANGE_KEY, "seq", "prev", "prev_seq")
-    images = drop_copies(
-        changes.select(*CHANGE_KEY, "seq", "op", canonical_image(F.col("row_after")).alias("image"))
+    canon = canonical_image(F.col("row_after"))
+    digests = drop_copies(
+        changes.select(
+            *CHANGE_KEY, "seq", "op",
+            F.xxhash64(canon).alias("h"), F.length(canon).alias("len"),
+        )
     )
-    before = images.select(
+    prev = neighbor_in_order(digests.select(*CHANGE_KEY, "seq"), CHANGE_KEY, "seq", "prev", "prev_seq")
+    before = digests.select(
         *CHANGE_KEY,
         F.col("seq").alias("prev_seq"),
         F.col("op").alias("prev_op"),
-        F.col("image").alias("prev_image"),
+        F.col("h").alias("prev_h"),
+        F.col("len").alias("prev_len"),
     )
-    return (
-        images.filter(F.col("op") == "UPDATE")
+    candidates = (
+        digests.filter((F.col("op") == "UPDATE") & F.col("len").isNotNull())
         .join(prev, [*CHANGE_KEY, "seq"], "inner")
         .join(before, [*CHANGE_KEY, "prev_seq"], "inner")
         .filter(
             F.col("prev_op").isin("INSERT", "UPDATE")
-            & F.col("image").isNotNull()
-            & (F.col("image") == F.col("prev_image"))
+            & (F.col("h") == F.col("prev_h"))
+            & (F.col("len") == F.col("prev_len"))
         )
+        .select(*CHANGE_KEY, "seq", "prev_seq")
+        .checkpoint(eager=True)
+    )
+    wanted = candidates.select(*CHANGE_KEY, "seq").unionByName(
+        candidates.select(*CHANGE_KEY, F.col("prev_seq").alias("seq"))
+    )
+    images = drop_copies(
+        changes.join(wanted, [*CHANGE_KEY, "seq"], "left_semi").select(
+            *CHANGE_KEY, "seq", canon.alias("image")
+        )
+    )
+    prev_images = images.select(
+        *CHANGE_KEY, F.col("seq").alias("prev_seq"), F.col("image").alias("prev_image")
+    )
+    return (
+        candidates.join(images, [*CHANGE_KEY, "seq"], "inner")
+        .join(prev_images, [*CHANGE_KEY, "prev_seq"], "inner")
+        .filter(F.col("image") == F.col("prev_image"))
         .select("seq", "tbl", "row_id")
     )
 

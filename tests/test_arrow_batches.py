@@ -78,3 +78,19 @@ def test_disorder_with_small_batches(spark, sf001, small_batches):
         newest = ts if newest is None else max(newest, ts)
     got = {r.path: (r.n, r.n_late, r.max_lag_s) for r in traffic.disorder_report(spark, sf001).collect()}
     assert got == {p: tuple(a) for p, a in acc.items()}
+
+
+def test_range_path_for_large_keys_matches_window_path(spark, sf001, small_batches):
+    from logflow.operators import changelog as cl
+    from logflow.operators.ordered import neighbor_in_order
+    from logflow.plans.changelog import events
+
+    ids = cl.row_changes(events(spark, sf001)).select("tbl", "row_id", "seq").distinct()
+    plain = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "next")
+    split = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "next", max_rows_per_key=3)
+    both = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "prev", max_rows_per_key=0)
+    def rows(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert rows(plain) == rows(split)
+    assert rows(both) == rows(neighbor_in_order(ids, ["tbl", "row_id"], "seq", "prev"))
