@@ -13,10 +13,9 @@ import tempfile
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from paths import data_dir
 
 
 @pytest.fixture(scope="session")

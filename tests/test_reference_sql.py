@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from conftest import data_dir
+from paths import data_dir
 from logflow.plans import changelog, query_log, tasks, topics
 
 CASES = [

@@ -10,7 +10,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from paths import data_dir
 from line_oracle import parse_line
 from logflow.plans import traffic
 
