@@ -124,6 +124,13 @@ def request_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return tr.request_volume_forecast(api_traffic_batch(spark, folder))
 
 
+def path_latency_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Request duration (the lines' ``ms=`` field) per path: median, p95 and p99."""
+    parsed = alo.parse_access_log(topic_records(spark, folder))
+    timed = parsed.withColumn("ms", alo.al.latency_ms("raw"))
+    return tr.path_latency_quantiles(alo.counted_requests(timed, ["ms"]))
+
+
 def window_count_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return tr.window_count_quantiles(api_traffic_batch(spark, folder))
 
