@@ -32,7 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_CONF} to storage shared by all executors; "
                 "a machine-local folder cannot hold checkpoints on a cluster"
             )
-        spark.conf.set(CHECKPOINT_CONF, root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:  # some deployments refuse runtime changes to core settings
+            pass
     try:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
