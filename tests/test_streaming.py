@@ -139,3 +139,28 @@ def test_results_do_not_depend_on_the_session_zone(spark, tiny, job):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_watermark_dedupe_drops_copies_within_the_delay(spark, scratch):
+    from logflow.sources.schemas import TOPIC_RECORDS
+    from logflow.streaming import traffic as st
+
+    # Made-up records: the same record delivered twice, plus a far-future one
+    # that closes the windows.
+    line = b"I: 24-01-01 08:00:10 uri[/a] x"
+    late = b"I: 24-01-01 08:10:00 uri[/a] x"
+    rows = [
+        (None, line, "t", 0, 1, BASE, 0),
+        (None, line, "t", 0, 1, BASE, 0),
+        (None, late, "t", 0, 2, BASE, 0),
+    ]
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    spark.createDataFrame(rows[:2], TOPIC_RECORDS).coalesce(1).write.parquet(f"{src}/a")
+    stream = spark.readStream.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true").parquet(src)
+    finish(start(st.window_counts_stream(stream, dedupe="watermark"), ckpt, path=out))
+    spark.createDataFrame(rows[2:], TOPIC_RECORDS).coalesce(1).write.parquet(f"{src}/b")
+    stream = spark.readStream.schema(TOPIC_RECORDS).option("recursiveFileLookup", "true").parquet(src)
+    finish(start(st.window_counts_stream(stream, dedupe="watermark"), ckpt, path=out))
+    got = {(r.path, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp())): r.n for r in spark.read.parquet(out).collect()}
+    t = 1704067210 - 1704067210 % 20
+    assert got == {("/a", t): 1, ("/a", t - 20): 1, ("/a", t - 40): 1}
