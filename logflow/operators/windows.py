@@ -80,6 +80,8 @@ REPORT_COUNT = ")包含"
 REPORT_ITEMS = "条数据===>["
 REPORT_END = "]"
 REPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+# The five literal pieces of the line, in order.
+REPORT_LABELS = (REPORT_PREFIX, REPORT_WINDOW, REPORT_COUNT, REPORT_ITEMS, REPORT_END)
 
 
 def window_report(
@@ -87,12 +89,15 @@ def window_report(
     key: str = "path",
     zone: str = "UTC",
     session_zone: str = "UTC",
+    labels: tuple[str, str, str, str, str] = REPORT_LABELS,
 ) -> DataFrame:
     """Add ``report``, one text line per window of :func:`window_contents`.
 
     Bounds are written as ``yyyy-MM-dd HH:mm:ss.SSS`` in ``zone``; members as
-    ``(epoch_seconds,key)`` joined by ``", "`` in time order.
+    ``(epoch_seconds,key)`` joined by ``", "`` in time order.  ``labels`` are
+    the five literal pieces around key, bounds, count and members.
     """
+    prefix, window_label, count_label, items_label, end = labels
     items = F.array_join(
         F.transform(
             F.col("elements"),
@@ -103,17 +108,17 @@ def window_report(
         ", ",
     )
     report = F.concat(
-        F.lit(REPORT_PREFIX),
+        F.lit(prefix),
         F.col(key),
-        F.lit(REPORT_WINDOW),
+        F.lit(window_label),
         format_in_zone("window_start", REPORT_TIME_FORMAT, zone, session_zone),
         F.lit(", "),
         format_in_zone("window_end", REPORT_TIME_FORMAT, zone, session_zone),
-        F.lit(REPORT_COUNT),
+        F.lit(count_label),
         F.col("n").cast("string"),
-        F.lit(REPORT_ITEMS),
+        F.lit(items_label),
         items,
-        F.lit(REPORT_END),
+        F.lit(end),
     )
     return windows.select(key, "window_start", "window_end", "n", report.alias("report"))
 
