@@ -102,3 +102,32 @@ def test_publish_sends_only_ok_records(spark, sf001, scratch):
     assert sent.count() == report["ok"][0]
     assert sent.select(F.sum(F.octet_length("key") + F.octet_length("value"))).first()[0] <= report["ok"][1]
     assert set(sent.columns) == {"key", "value", "topic", "partition"}
+
+
+def test_undecodable_records_match_python(spark):
+    import os
+
+    from paths import data_dir
+
+    folder = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_dir(), "sf0.01")
+
+    def bad(b):
+        try:
+            b.decode("utf-8", "strict")
+            return False
+        except UnicodeDecodeError:
+            return True
+
+    want = {}
+    for r in pq.read_table(f"{folder}/topic_records.parquet").to_pylist():
+        rid = (r["topic"], r["partition"], r["offset"])
+        if r["value"] is None:
+            want[rid] = "null_value"
+        elif bad(r["value"]):
+            want[rid] = "bad_utf8_value"
+        elif r["key"] is not None and bad(r["key"]):
+            want[rid] = "bad_utf8_key"
+    got = {(r.topic, r.partition, r.offset): r.problem for r in topics.undecodable_records(spark, folder).collect()}
+    assert got == want
