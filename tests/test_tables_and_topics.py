@@ -131,3 +131,45 @@ def test_undecodable_records_match_python(spark):
             want[rid] = "bad_utf8_key"
     got = {(r.topic, r.partition, r.offset): r.problem for r in topics.undecodable_records(spark, folder).collect()}
     assert got == want
+
+
+def _table_folders():
+    import os
+
+    from paths import data_dir
+
+    return [p for p in (os.path.join(data_dir(), "sf0.01"), os.path.join(data_dir(), "odd")) if os.path.isdir(p)]
+
+
+def test_choose_key_and_widths_match_python(spark):
+    for folder in _table_folders():
+        rows = pq.read_table(f"{folder}/account_snapshot.parquet").to_pylist()
+        decl = [r for r in pq.read_table(f"{folder}/schema_columns.parquet").to_pylist() if r["table_name"] == "accounts"]
+        idx = sorted((r for r in decl if r["index_name"] is not None),
+                     key=lambda r: (r["index_name"] != "PRIMARY", r["index_order"]))
+        want, chosen = [], False
+        for pos, r in enumerate(idx, start=1):
+            values = [a[r["column_name"]] for a in rows]
+            n_null = sum(v is None for v in values)
+            present = [v for v in values if v is not None]
+            n_dup = len(present) - len(set(present))
+            ok = n_null == 0 and n_dup == 0 and not chosen
+            chosen = chosen or ok
+            want.append((pos, r["index_name"], r["column_name"], n_null, n_dup, ok))
+        got = [tuple(r) for r in tables.choose_key(spark, folder).collect()]
+        assert got == want, folder
+
+        strings = [r for r in sorted(decl, key=lambda r: r["ordinal"]) if r["data_type"] in ("CHAR", "VARCHAR")]
+        widths = {r.column_name: r for r in tables.audit_string_widths(spark, folder).collect()}
+        row_bytes = [0] * len(rows)
+        for d in strings:
+            c = d["column_name"]
+            chars = [len(a[c]) if a[c] is not None else 0 for a in rows]
+            nbytes = [len(a[c].encode()) if a[c] is not None else 0 for a in rows]
+            row_bytes = [x + y for x, y in zip(row_bytes, nbytes)]
+            w = widths[c]
+            assert (w.max_chars, w.max_bytes) == (max(chars), max(nbytes)), (folder, c)
+            assert w.n_too_long == sum(x > d["char_length"] for x in chars)
+            assert w.n_too_big == sum(x > 65_532 for x in nbytes)
+        assert widths["*"].max_bytes == max(row_bytes)
+        assert widths["*"].n_too_big == sum(x > 65_532 for x in row_bytes)
