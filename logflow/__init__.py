@@ -13,6 +13,9 @@ Layout:
 * ``operators`` -- DataFrame -> DataFrame building blocks
 * ``streaming`` -- checkpointed Structured Streaming jobs
 * ``plans``     -- named jobs that read a folder of tables and return a result
+
+``python -m logflow <module>.<job> <tables folder> <output>`` runs one named
+job and stores its result.
 """
 
 __version__ = "0.1.0"
