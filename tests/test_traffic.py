@@ -248,3 +248,13 @@ def test_window_contents_members_match_brute_force(spark, folder, expected):
         for r in traffic.api_window_contents(spark, folder).collect()
     }
     assert got == {k: sorted(v) for k, v in members.items()}
+
+
+def test_window_report_labels_are_replaceable(spark, tiny):
+    from logflow.operators import windows as win
+
+    contents = traffic.api_window_contents(spark, tiny)
+    plain = win.window_report(contents, labels=("path ", " window ", " holds ", " items ", ""))
+    r = plain.orderBy("path", "window_start").first()
+    assert r.report.startswith(f"path {r.path} window ")
+    assert f" holds {r.n} items (" in r.report
