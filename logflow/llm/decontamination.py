@@ -30,11 +30,12 @@ def template_windows(rows: DataFrame, text: Column, position: str) -> DataFrame:
     Capital letters, punctuation and white space don't count.  Capitalised words
     within a sentence are taken for names.
     """
-    text = F.regexp_replace(text, _SLOT, " ")
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll}+(?![\p{L}\p{N}]))", f"{_SLOT}p")
-    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}.,])(?=\p{N}[\p{N}.,]*(?!\p{L}))", f"{_SLOT}n")
-    text = F.regexp_replace(text, rf"(?i)({_SLOT}n[\p{{N}}.,]*) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_SLOT}u$2")
-    text = F.regexp_replace(text, rf"(?:[^\p{{L}}\p{{N}}{_SLOT}.,]|[.,](?!\p{{N}})|(?<!\p{{N}})[.,])+", " ")
+    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]) (?=\p{Lu}\p{Ll}+(?![\p{L}\p{N}]))", f" {_SLOT}p")
+    numbers = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", "")
+    numbers = F.regexp_replace(numbers, r"(?<![\p{L}\p{N}])(?=[0-9]+(?![\p{L}\p{N}]))", f"{_SLOT}n")
+    numbers = F.regexp_replace(numbers, rf"(?i)({_SLOT}n[0-9]+) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_SLOT}u$2")
+    text = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SLOT}]+", " ")
     windows = F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)(?=(\S+" + r" \S+" * (WINDOW_WORDS - 1) + "))"), F.lit(1))
     template = F.when(F.contains(F.col("words"), F.lit(_SLOT)), F.regexp_replace("words", rf"(?<={_SLOT}[npu])\S+", "")).otherwise(F.col("words"))
     return rows.select("*", F.posexplode(windows).alias(position, "words")).withColumn("key", F.xxhash64(template))

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logflow.llm.components import components
@@ -38,10 +38,10 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns ``doc_id, class_id, kept``, one row per input row.  ``class_id`` is
     the smallest id of the class, and only the document of that id is ``kept``.
     Equal documents are collapsed first.  In each band's bucket every document
-    is compared with the bucket's smallest id; those that differ from it form
-    the bucket of the next round, until none is left, so no bucket is cut short
-    and none is expanded into all its pairs.  Classes join documents linked
-    through others.
+    is compared with the bucket's leaders, its smallest ids; those unlike all of
+    them form the bucket of the next round, which has four times the leaders,
+    until none is left.  So no bucket is cut short, and none of alike documents
+    is expanded into all its pairs.  Classes join documents linked through others.
 
     Words are runs of letters and digits in any case; punctuation and spacing
     don't count.  A text without words (null and empty ones too) is in a class
@@ -72,21 +72,30 @@ def _verified_links(docs: DataFrame, distinct: DataFrame, common: tuple[np.ndarr
     """Pairs ``doc_id, leader`` of different texts that are similar enough."""
     spark = docs.sparkSession
     crowded = lambda rows: rows.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last").drop("last")
-    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    pairs = stored(rows.join(stored(crowded(rows), "buckets"), ["band", "bucket"]).where("doc_id != leader"), "bucket-pairs")
-    involved = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    rows = _crowded(distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket")))
+    rows = stored(rows, "buckets")
     sets = stored(
-        docs.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_weigher(common), "doc_id long, shingles binary, weights binary"),
+        docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_weigher(common), "doc_id long, shingles binary, weights binary"),
         "shingle-sets",
     )
-    links = None
-    while not pairs.isEmpty():
-        judged = stored(_similarities(pairs.select("doc_id", "leader").distinct(), sets), "similarities")
-        alike = judged.where(F.col("similarity") >= similarity).select("doc_id", "leader")
-        links = alike if links is None else links.union(alike)
-        rest = stored(pairs.join(judged.where(F.col("similarity") < similarity), ["doc_id", "leader"]).select("doc_id", "band", "bucket"), "unlike")
-        pairs = stored(rest.join(crowded(rest), ["band", "bucket"]).where("doc_id != leader"), "bucket-pairs")
-    return links if links is not None else spark.createDataFrame([], "doc_id long, leader long")
+    links, leaders = spark.createDataFrame([], "doc_id long, leader long"), 1
+    while not rows.isEmpty():
+        place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy("doc_id"))
+        first = stored(rows.withColumn("place", place).where(F.col("place") <= leaders).select("band", "bucket", F.col("doc_id").alias("leader")), "leaders")
+        pairs = stored(rows.join(first, ["band", "bucket"]).where("leader < doc_id"), "bucket-pairs")
+        judged = stored(_similarities(pairs.select("doc_id", "leader").distinct(), sets), "similarities").where(F.col("similarity") >= similarity).select("doc_id", "leader")
+        links = links.union(judged)
+        settled = pairs.join(judged, ["doc_id", "leader"]).select("band", "bucket", "doc_id").union(first.select("band", "bucket", F.col("leader").alias("doc_id")))
+        rows = stored(_crowded(rows.join(settled.distinct(), ["band", "bucket", "doc_id"], "left_anti")), "buckets")
+        leaders *= 4
+    return links
+
+
+def _crowded(rows: DataFrame) -> DataFrame:
+    """Rows of buckets that hold more than one document."""
+    rows = stored(rows, "bucket-rows")
+    crowded = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return rows.join(stored(crowded, "crowded-buckets"), ["band", "bucket"])
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -173,29 +182,45 @@ def _weigher(common: tuple[np.ndarray, np.ndarray]):
     return weigh
 
 
+_STEPS = 1 << 16
+_RARE = 2.0
+
+
 @lru_cache(1)
-def _gamma_table() -> np.ndarray:
-    """Quantiles of the Gamma(2, 1) distribution at the middles of 65,536 equal steps."""
-    x = np.concatenate(([0], np.geomspace(1e-6, 40, 200_000)))
-    return np.interp((np.arange(65536) + 0.5) / 65536, 1 - (1 + x) * np.exp(-x), x)
+def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Random r, b and log c for 65,536 hash values, and the codes they give a weight of ``_RARE``."""
+    random = np.random.default_rng(7)
+    r, c, b = random.gamma(2, 1, _STEPS), random.gamma(2, 1, _STEPS), random.random(_STEPS)
+    log_c = np.log(c)
+    return r, b, log_c, _codes(r, b, log_c, np.log(_RARE))
+
+
+def _codes(r: np.ndarray, b: np.ndarray, log_c: np.ndarray, log_weight: np.ndarray | float) -> np.ndarray:
+    """log(c / (y e^r)), y being the quantised weight, in the high 24 bits of an integer."""
+    value = log_c - r * (np.floor(log_weight / r + b) - b + 1)
+    return (np.clip((value + 64) * (1 << 17), 0, (1 << 24) - 1)).astype(np.uint64) << U64(40)
 
 
 def weighted_samples(values: np.ndarray, weights: np.ndarray, firsts: np.ndarray, n: int) -> np.ndarray:
     """``n`` consistent samples of each weighted set; sets lie one after another from ``firsts``.
 
-    A sample is the smallest logarithm of c / (y e^r) over the set, where r and
-    c are Gamma(2, 1) and the quantised weight y follow from the element alone.
-    Its bits name the element and its quantised weight, so they serve as the sample.
+    A sample is the element with the smallest c / (y e^r), where r and c are
+    Gamma(2, 1) and the quantised weight y follow from the element's hash.  The
+    hash's other bits break ties, so the smallest code names element and weight.
     """
-    gamma, log_weights = _gamma_table(), np.log(weights)
-    log_gamma = np.log(gamma)
-    out = np.empty((n, len(firsts)))
-    for k in range(n):
-        h = mix(values + U64((k + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        r = gamma[h & U64(0xFFFF)]
-        b = ((h >> U64(32)).astype(np.float64)) * 2.0**-32
-        t = np.floor(log_weights / r + b)
-        out[k] = np.minimum.reduceat(log_gamma[(h >> U64(16)) & U64(0xFFFF)] - r * (t - b + 1), firsts)
+    r, b, log_c, rare = _draws()
+    other = np.flatnonzero(weights != _RARE)
+    log_other = np.log(weights[other])
+    out = np.empty((n, len(firsts)), np.uint64)
+    for k, factor in enumerate(np.random.default_rng(n).integers(1 << 62, 1 << 63, n, dtype=np.uint64) | U64(1)):
+        h = mix(values * factor) if k % 8 == 0 else h * factor
+        draw = (h >> U64(48)).astype(np.int64)
+        codes = rare[draw]
+        if len(other):
+            at = draw[other]
+            codes[other] = _codes(r[at], b[at], log_c[at], log_other)
+        codes |= (h << U64(16)) >> U64(24)
+        out[k] = np.minimum.reduceat(codes, firsts)
     return out
 
 
@@ -210,7 +235,7 @@ def _signer(common: tuple[np.ndarray, np.ndarray]):
                     firsts = np.flatnonzero(np.diff(rows, prepend=-1))
                     samples = weighted_samples(values, _weights(values, counts, common), firsts, BANDS * BAND_SAMPLES)
                     keys = np.zeros((BANDS, len(firsts)), np.uint64)
-                    for k, sample in enumerate(samples.view(np.uint64)):
+                    for k, sample in enumerate(samples):
                         keys[k // BAND_SAMPLES] = mix(keys[k // BAND_SAMPLES] + sample)
                     for i, row in enumerate(rows[firsts]):
                         bands[row] = keys[:, i].view(np.int64)

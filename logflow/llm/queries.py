@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, language, main_text, mixture, near_duplicates, pseudonyms, token_files
+from logflow.llm import decontamination, language, main_text, mixture, near_duplicates, projections, pseudonyms, repeated_passages, similar_lines, token_files
 from logflow.session import run_folder
 from logflow.sources.tables import read_table
 
@@ -56,3 +56,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with other numbers, names or units."""
     return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its number of lines and which of them repeat an earlier line of any document."""
+    docs = read_table(spark, folder, "documents")
+    repeated = similar_lines.repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("repeated_lines"))
+    lines = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).alias("n_lines"))
+    none = F.array().cast("array<int>")
+    return lines.join(repeated, "doc_id", "left").withColumn("repeated_lines", F.coalesce("repeated_lines", none)).withColumn("n_repeated", F.size("repeated_lines"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, by cosine."""
+    vectors = read_table(spark, folder, "embeddings")
+    return projections.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
