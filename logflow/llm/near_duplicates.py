@@ -24,8 +24,8 @@ from logflow.llm.text_arrays import U64, blocks, counted, mix, shingles
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 12
-BAND_SAMPLES = 4
+BANDS = 20
+BAND_SAMPLES = 6
 # A shingle in at least this share of the documents counts as common; rarer ones all weigh the same.
 COMMON_SHARE = 0.02
 # Largest share of the documents by which a common shingle's count can fall short.

@@ -2,8 +2,8 @@
 
 A line is the set of its words.  Words are ordered from rare to common, so two
 sets of Jaccard similarity t share one of their first words (prefix filter).
-Pairs whose sizes or places of the shared word rule out t are dropped (length
-and positional filters); the others are compared in full.  Everything runs as
+Pairs whose sizes, places of the shared word (length and positional filters) or
+word marks rule out t are dropped; the others are compared in full.  Everything runs as
 built-in column expressions, joins and aggregates.
 """
 
@@ -17,7 +17,7 @@ from logflow.llm.storage import stored
 SIMILARITY = 0.8
 MIN_WORDS = 5
 # Words are ranked by the frequency of their hash's slot, a table of fixed size.
-_SLOTS = 1 << 16
+_SLOTS = 1 << 18
 
 
 def _words(text: Column) -> Column:
@@ -48,8 +48,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: i
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     ranks = _slot_ranks(docs)
-    # A word's rank and 15 more bits of its hash: its place in the order and its identity.
-    code = lambda word: F.shiftleft(F.get(ranks, _slot(word)), 15).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 49).cast("int"))
+    # A word's rank and 13 more bits of its hash: its place in the order and its identity.
+    code = lambda word: F.shiftleft(F.get(ranks, _slot(word)), 13).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 51).cast("int"))
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     sets = lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(_words(F.col("words")), code))).alias("codes"))
     sets = sets.where(F.size("codes") >= min_words).select(F.xxhash64("codes").alias("set"), F.struct("doc_id", "line").alias("place"), "codes")
@@ -57,14 +57,18 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: i
     firsts = stored(sets.groupBy("set").agg(F.min("place").alias("place"), F.max("codes").alias("codes"), F.count("*").alias("n")), "line-sets")
 
     size = F.size("codes")
-    prefix = firsts.select("set", "place", size.alias("size"), F.posexplode(F.slice("codes", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "code"))
+    # Two words of 64 bits, one bit per word of the line: differing bits bound the differing words from below.
+    marks = [F.expr(f"aggregate(codes, 0L, (m, x) -> m | if((x >> 6 & 1) = {half}, shiftleft(1L, x & 63), 0L))").alias(f"marks{half}") for half in (0, 1)]
+    prefix = firsts.select("set", "place", size.alias("size"), *marks, F.posexplode(F.slice("codes", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "code"))
     a, b = prefix.alias("a"), prefix.alias("b")
     shared = F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
+    differing = sum(F.bit_count(F.col(f"a.marks{half}").bitwiseXOR(F.col(f"b.marks{half}"))) for half in (0, 1))
     close = (
         (F.col("a.code") == F.col("b.code"))
         & (F.col("a.place") < F.col("b.place"))
         & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * similarity - 1e-9)
         & (F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= shared - F.least("a.at", "b.at"))
+        & (differing <= F.col("a.size") + F.col("b.size") - 2 * shared)
     )
     pairs = stored(a.join(b, close).select(F.col("a.set").alias("earlier"), F.col("b.set").alias("set")).distinct(), "line-pairs")
 
