@@ -41,13 +41,13 @@ STATUS_BAD_URI = "bad_uri"
 
 # The request duration in milliseconds that trace lines carry as ``ms=<digits>``;
 # the greedy prefix takes the last one on the line.
-LATENCY_PATTERN = r"\A.*\bms=(\d{1,9})\b"
+LATENCY_PATTERN = r"\A.*\bms=(\d+)\b"
 
 
 def latency_ms(raw) -> Column:
     """The last ``ms=<digits>`` value of a line as an integer, or null when there is none."""
     c = F.col(raw) if isinstance(raw, str) else raw
-    return F.regexp_extract(c, LATENCY_PATTERN, 1).try_cast("int")
+    return F.regexp_extract(c, LATENCY_PATTERN, 1).try_cast("bigint")
 
 
 def decode_utf8(col) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK_COMMENT = r"(?s)/\*.*?\*/"
 QUOTED = r"'[^']*+(?:''[^']*+)*+(?:'|\z)"
-NUMBER = r"(?<![\w$.])[0-9]+(?:\.[0-9]+)?(?![\w$])"
+NUMBER = r"(?<![\w$.])[0-9]+(?:\.[0-9]+)?(?:e[+-]?[0-9]+)?(?![\w$])"
 PLACEHOLDER_LIST = r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)"
 WHITESPACE = r"\s+"
 TRAILING_SEMICOLON = r";\z"

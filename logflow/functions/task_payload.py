@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logflow.functions.json_text import whole_json
+
 HANDLED = "handled"
 PENDING = "pending"
 INVALID = "invalid"
@@ -45,7 +47,7 @@ def is_task_node(path: Column, root: str, depth: int = 3) -> Column:
 
 def flag_of(payload: Column) -> Column:
     """The ``is_handle`` member as VARIANT (a JSON null stays a VARIANT null), or SQL null."""
-    return F.try_variant_get(F.try_parse_json(payload), f"$.{FLAG}", "variant")
+    return F.try_variant_get(F.try_parse_json(whole_json(payload)), f"$.{FLAG}", "variant")
 
 
 def payload_state(payload: Column) -> Column:
@@ -65,7 +67,7 @@ def payload_state(payload: Column) -> Column:
 
 def payload_problem(payload: Column) -> Column:
     """Why a payload is invalid: null_payload, not_json, not_object or no_flag (null when valid)."""
-    parsed = F.try_parse_json(payload)
+    parsed = F.try_parse_json(whole_json(payload))
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     return (
         F.when(payload.isNull(), F.lit("null_payload"))

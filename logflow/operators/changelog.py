@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logflow.functions.json_text import whole_json
 from logflow.operators.access_log import drop_copies
 from logflow.operators.ordered import neighbor_in_order
 
@@ -63,7 +64,7 @@ def snapshot_as_of(events: DataFrame, as_of, inclusive: bool = True) -> DataFram
 def image_columns(row_after: Column, columns: list[str] | tuple) -> list[Column]:
     """Members of a JSON row image as string columns (null when absent, null or unparsable)."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    parsed = F.from_json(row_after, schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(whole_json(row_after), schema, {"mode": "PERMISSIVE"})
     return [parsed[c].alias(c) for c in columns]
 
 
@@ -107,8 +108,12 @@ def audit_statements(
     Patterns are Java regular expressions (inline flags allowed) searched
     anywhere in the text.  Each rule becomes its own literal ``rlike`` (the
     pattern is compiled once per task), and matches are exploded into one row
-    per statement and rule, with ``rule`` and ``severity`` added.
+    per statement and rule, with ``rule`` and ``severity`` added.  Without rules
+    nothing matches.
     """
+    if not rules:
+        nothing = F.lit(None).cast("string")
+        return statements.where(F.lit(False)).withColumn("rule", nothing).withColumn("severity", nothing)
     hits = F.array_compact(
         F.array(
             *[
@@ -124,16 +129,9 @@ def audit_statements(
     ).drop("_hit")
 
 
-def load_rules(rules: DataFrame, max_rules: int = 10_000) -> list[tuple[str, str, str]]:
-    """Read a small rules table ``rule, pattern, severity`` as literals.
-
-    Rules are configuration, not data: their number is checked against
-    ``max_rules`` before they are brought to the driver.
-    """
-    limited = rules.select("rule", "pattern", "severity").limit(max_rules + 1).collect()
-    if len(limited) > max_rules:
-        raise ValueError(f"more than {max_rules} audit rules; split the rule set")
-    return sorted((r["rule"], r["pattern"], r["severity"]) for r in limited)
+def load_rules(rules: DataFrame) -> list[tuple[str, str, str]]:
+    """Read a rules table ``rule, pattern, severity``, which is configuration, as literals."""
+    return sorted(tuple(r) for r in rules.select("rule", "pattern", "severity").collect())
 
 
 def history(changes: DataFrame) -> DataFrame:
@@ -152,7 +150,7 @@ def history(changes: DataFrame) -> DataFrame:
 
 def canonical_image(row_after: Column) -> Column:
     """Row image as canonical JSON text: members sorted by name, spacing removed."""
-    return F.to_json(F.try_parse_json(row_after))
+    return F.to_json(F.try_parse_json(whole_json(row_after)))
 
 
 def noop_updates(events: DataFrame) -> DataFrame:

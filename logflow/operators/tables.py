@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 ROW_BYTE_LIMIT = 65_532
 
 
-def _declared(schema_columns: DataFrame, table: str, max_columns: int = 4096) -> list:
-    rows = (
-        schema_columns.filter(F.col("table_name") == table)
-        .limit(max_columns + 1)
-        .collect()
-    )
-    if len(rows) > max_columns:
-        raise ValueError(f"table {table} declares more than {max_columns} columns")
+def _declared(schema_columns: DataFrame, table: str) -> list:
+    rows = schema_columns.filter(F.col("table_name") == table).collect()
     return sorted(rows, key=lambda r: r["ordinal"])
 
 

@@ -92,8 +92,8 @@ def ancestors(path) -> F.Column:
     """All proper ancestor paths of an absolute path (``/a/b/c`` -> ``/a``, ``/a/b``)."""
     segs = F.split(F.substr(path, F.lit(2)), "/", -1)
     return F.transform(
-        F.sequence(F.lit(1), F.size(segs) - 1),
-        lambda i: F.concat(F.lit("/"), F.array_join(F.slice(segs, 1, i), "/")),
+        F.slice(segs, 1, F.size(segs) - 1),
+        lambda _, i: F.concat(F.lit("/"), F.array_join(F.slice(segs, 1, i + 1), "/")),
     )
 
 

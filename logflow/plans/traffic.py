@@ -46,8 +46,9 @@ def write_dead_letters(rejected: DataFrame, out: str) -> None:
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters of the topic table, written to a dead-letter folder and read back."""
     out = run_folder(spark, "dead-letter") + "/rejected"
-    write_dead_letters(alo.rejected_lines(parsed_records(spark, folder)), out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "raw", "status")
+    rejected = alo.rejected_lines(parsed_records(spark, folder))
+    write_dead_letters(rejected, out)
+    return spark.read.schema(rejected.schema).parquet(out).select("topic", "partition", "offset", "raw", "status")
 
 
 def api_traffic_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,7 @@ def partitions_for(df, bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     size = estimated_bytes(df)
     if size is None:
         return floor
-    return max(floor, min(1_000_000, -(-size // bytes_per_partition)))
+    return max(floor, -(-size // bytes_per_partition))
 
 
 def default_parallelism(spark: SparkSession) -> int:

@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its own (or the default) Hadoop file system."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.exists(target) and files.getFileStatus(target).isDirectory())
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -37,12 +44,10 @@ def stream_table(
     table (a single ``<name>.parquet`` file, or a ``<name>.parquet`` directory of
     part files), so new files dropped next to it are read in later batches.
     """
-    import os
-
     path = table_path(folder, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
