@@ -5,10 +5,10 @@ event), ``ts``, ``tbl``, ``op`` and ``row_id``, and a full row image
 ``row_after`` as JSON text.  Replayed stretches of the log repeat events with
 the same ``seq``; those copies are identical.
 
-"Latest image per key" is computed as ``max(struct(seq, ...))`` in a hash
-aggregate: its partial phase runs map-side, so a hot row costs one buffer per
-task instead of one task for the whole row, and copies of an event do not
-change a maximum, so no separate de-duplication shuffle is needed there.
+"Latest image per key" is computed as ``max(struct(seq, ...))``: its partial
+phase runs map-side, so a hot row costs one buffer per task instead of one task
+for the whole row, and copies of an event do not change a maximum, so no
+separate de-duplication shuffle is needed there.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.json_text import whole_json
 from logflow.operators.access_log import drop_copies
-from logflow.operators.ordered import neighbor_in_order
+from logflow.operators.ordered import with_neighbor
 
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
 CHANGE_KEY = ["tbl", "row_id"]
@@ -135,17 +135,8 @@ def load_rules(rules: DataFrame) -> list[tuple[str, str, str]]:
 
 
 def history(changes: DataFrame) -> DataFrame:
-    """Every distinct change with ``next_seq``, the next change of the same row.
-
-    Returns ``tbl, row_id, seq, op, ts, row_after, next_seq``.  The neighbour is
-    found with the skew-safe :func:`neighbor_in_order` on the narrow distinct
-    ``(tbl, row_id, seq)`` (its range sampling and checkpoint then never touch
-    the wide row images), and joined back on ``(tbl, row_id, seq)``, a key that
-    spreads a hot row evenly.
-    """
-    ids = drop_copies(changes.select(*CHANGE_KEY, "seq"))
-    nxt = neighbor_in_order(ids, CHANGE_KEY, "seq", "next", "next_seq")
-    return dedupe_events(changes).join(nxt, [*CHANGE_KEY, "seq"], "inner")
+    """Every distinct change with ``next_seq``, the next change of the same row."""
+    return with_neighbor(dedupe_events(changes), CHANGE_KEY, "seq", "next")
 
 
 def canonical_image(row_after: Column) -> Column:
@@ -158,72 +149,24 @@ def noop_updates(events: DataFrame) -> DataFrame:
 
     The previous change (in ``seq`` order) must be an INSERT or UPDATE and its
     image equal as parsed JSON (member order and spacing ignored).  Returns
-    ``seq, tbl, row_id``.
-
-    Row images can be large, so they are not shuffled through the joins: each
-    change is reduced to a digest (64-bit hash and length of its canonical
-    image), pairs are matched on digests, the few candidate pairs are
-    checkpointed once, and only they fetch their canonical images again for an
-    exact comparison.
+    ``seq, tbl, row_id``.  Images are compared by their SHA-256, so whole images
+    are never shuffled.
     """
-    from logflow.session import checkpoint_root
-
-    checkpoint_root(events.sparkSession)
-    changes = row_changes(events)
-    canon = canonical_image(F.col("row_after"))
-    digests = drop_copies(
-        changes.select(
-            *CHANGE_KEY, "seq", "op",
-            F.xxhash64(canon).alias("h"), F.length(canon).alias("len"),
-        )
-    )
-    prev = neighbor_in_order(digests.select(*CHANGE_KEY, "seq"), CHANGE_KEY, "seq", "prev", "prev_seq")
-    before = digests.select(
-        *CHANGE_KEY,
-        F.col("seq").alias("prev_seq"),
-        F.col("op").alias("prev_op"),
-        F.col("h").alias("prev_h"),
-        F.col("len").alias("prev_len"),
-    )
-    candidates = (
-        digests.filter((F.col("op") == "UPDATE") & F.col("len").isNotNull())
-        .join(prev, [*CHANGE_KEY, "seq"], "inner")
-        .join(before, [*CHANGE_KEY, "prev_seq"], "inner")
-        .filter(
-            F.col("prev_op").isin("INSERT", "UPDATE")
-            & (F.col("h") == F.col("prev_h"))
-            & (F.col("len") == F.col("prev_len"))
-        )
-        .select(*CHANGE_KEY, "seq", "prev_seq")
-        .checkpoint(eager=True)
-    )
-    wanted = candidates.select(*CHANGE_KEY, "seq").unionByName(
-        candidates.select(*CHANGE_KEY, F.col("prev_seq").alias("seq"))
-    )
-    images = drop_copies(
-        changes.join(wanted, [*CHANGE_KEY, "seq"], "left_semi").select(
-            *CHANGE_KEY, "seq", canon.alias("image")
-        )
-    )
-    prev_images = images.select(
-        *CHANGE_KEY, F.col("seq").alias("prev_seq"), F.col("image").alias("prev_image")
-    )
-    return (
-        candidates.join(images, [*CHANGE_KEY, "seq"], "inner")
-        .join(prev_images, [*CHANGE_KEY, "prev_seq"], "inner")
-        .filter(F.col("image") == F.col("prev_image"))
-        .select("seq", "tbl", "row_id")
-    )
+    image = F.sha2(canonical_image(F.col("row_after")), 256).alias("image")
+    changes = drop_copies(row_changes(events).select(*CHANGE_KEY, "seq", "op", image))
+    steps = with_neighbor(changes, CHANGE_KEY, "seq", "prev", carry=["op", "image"])
+    same = (F.col("op") == "UPDATE") & F.col("prev_op").isin("INSERT", "UPDATE") & (F.col("image") == F.col("prev_image"))
+    return steps.where(same).select("seq", "tbl", "row_id")
 
 
 def delete_reinsert_keys(events: DataFrame) -> DataFrame:
     """Rows deleted and later inserted again: ``tbl, row_id, n_deletes, n_reinserts, last_op``.
 
     A re-insert is an INSERT with a higher ``seq`` than the row's first DELETE.
-    Both steps are hash aggregates (skew-safe); the join back touches only
-    INSERT rows of keys that have a DELETE.
+    Both aggregates combine map-side, so a hot row stays cheap; the join back
+    touches only INSERT rows of keys that have a DELETE.
     """
-    once = dedupe_events(row_changes(events)).select(*CHANGE_KEY, "seq", "op")
+    once = dedupe_events(row_changes(events).select(*CHANGE_KEY, "seq", "op"))
     per_key = once.groupBy(*CHANGE_KEY).agg(
         F.count_if(F.col("op") == "DELETE").alias("n_deletes"),
         F.min(F.when(F.col("op") == "DELETE", F.col("seq"))).alias("first_delete"),

@@ -70,11 +70,11 @@ def throttle_unindexed(
 def digest(log: DataFrame, threshold_us: int = SLOW_THRESHOLD_US) -> DataFrame:
     """Per statement fingerprint: count, total and worst time, slow and unindexed counts, first time."""
     once = dedupe_statements(
-        log.select("query_id", "ts", "query_time_us", "used_index", "sql_text")
+        log.select("query_id", "ts", "query_time_us", "used_index", fingerprint("sql_text").alias("fingerprint"))
     )
     return (
         once.select(
-            fingerprint("sql_text").alias("fingerprint"),
+            "fingerprint",
             "ts",
             "query_time_us",
             is_slow(threshold_us).alias("_slow"),

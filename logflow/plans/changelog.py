@@ -57,10 +57,8 @@ def account_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     rules = cl.load_rules(read_table(spark, folder, "audit_rules"))
-    once = cl.dedupe_events(events(spark, folder).select("seq", "ts", "statement"))
-    return cl.audit_statements(once, rules, "statement").select(
-        "seq", "ts", "rule", "severity", "statement"
-    )
+    hits = cl.audit_statements(events(spark, folder).select("seq", "ts", "statement"), rules, "statement")
+    return cl.dedupe_events(hits.select("seq", "ts", "rule", "severity", "statement"))
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:

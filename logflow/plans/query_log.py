@@ -47,12 +47,8 @@ def unindexed_by_client(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_query_log(spark: SparkSession, folder: str) -> DataFrame:
     rules = cl.load_rules(read_table(spark, folder, "audit_rules"))
-    once = ql.dedupe_statements(
-        statements(spark, folder).select("query_id", "ts", "user_host", "sql_text")
-    )
-    return cl.audit_statements(once, rules, "sql_text").select(
-        "query_id", "ts", "user_host", "rule", "severity"
-    )
+    hits = cl.audit_statements(statements(spark, folder), rules, "sql_text")
+    return ql.dedupe_statements(hits.select("query_id", "ts", "user_host", "rule", "severity"))
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.

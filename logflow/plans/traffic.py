@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.functions.time import utc_date
 from logflow.operators import access_log as alo
 from logflow.operators import traffic as tr
 from logflow.operators import windows as win
 from logflow.session import run_folder, session_zone
 from logflow.sources.tables import read_table
+from logflow.streaming.traffic import latest_counts
+from logflow.streaming.upsert import upsert
 
 
 def topic_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,48 +140,23 @@ def window_count_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def backfill_window_counts(
-    spark: SparkSession,
-    requests_df: DataFrame,
-    table: str,
-    day,
-    size: str = "60 seconds",
-    slide: str = "20 seconds",
+    spark: SparkSession, parsed: DataFrame, table: str, day, size: str = "60 seconds", slide: str = "20 seconds"
 ) -> DataFrame:
     """Recompute one UTC day of sliding-window path counts and upsert it into ``table``.
 
-    ``table`` is a Parquet window-count table (``path, window_start,
-    window_end, n``) partitioned by ``day``, the UTC date of ``window_start``.
-    Windows starting in ``day`` are recomputed from ``requests_df`` (counted
-    requests of the whole topic; only event times from ``day`` to one window
-    length past it are read).  Within that day's partition, recomputed rows
-    replace rows with the same ``(path, window_start)`` or are inserted, and
-    other rows stay; the merged partition is checkpointed, so the write never
-    reads what it replaces, and written back with dynamic partition overwrite.
-    Other days are not touched.  Running it again gives the same table.
-    Returns the table.
+    ``table`` holds versions of window counts, as the late-update stream writes
+    them (``path, window_start, window_end, n, batch_id``).  Windows that start
+    on ``day`` are counted again from ``parsed``, the parsed records of the whole
+    topic; only event times from ``day`` to one window length past it are
+    shuffled.  The new counts are added as the newest version, so rows of other
+    windows stay and a run that was cut off can be repeated.  Returns the newest
+    counts of all windows.
     """
-    from logflow.functions.time import utc_date
-    from logflow.session import checkpoint_root
-
-    checkpoint_root(spark)
     the_day = F.lit(day).cast("date")
     day_start = F.timestamp_seconds(F.unix_date(the_day).cast("long") * 86400)
     horizon = day_start + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {size}")
-    scoped = requests_df.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon))
-    fresh = (
-        win.sliding_count(scoped, "path", "ts", size, slide)
-        .withColumn("day", utc_date("window_start"))
-        .filter(F.col("day") == the_day)
-    )
-    current = spark.read.parquet(table).filter(F.col("day") == the_day)
-    kept = current.join(fresh.select("path", "window_start"), ["path", "window_start"], "left_anti")
-    cols = ["path", "window_start", "window_end", "n", "day"]
-    merged = kept.select(*cols).unionByName(fresh.select(*cols)).checkpoint(eager=True)
-    (
-        merged.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
-    return spark.read.parquet(table).select("path", "window_start", "window_end", "n")
+    scoped = alo.counted_requests(parsed.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon)))
+    fresh = win.sliding_count(scoped, "path", "ts", size, slide).filter(utc_date("window_start") == the_day)
+    newest = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
+    upsert(fresh.withColumn("batch_id", F.lit((newest or 0) + 1).cast("long")), table)
+    return latest_counts(spark.read.parquet(table))

@@ -80,17 +80,14 @@ def test_disorder_with_small_batches(spark, sf001, small_batches):
     assert got == {p: tuple(a) for p, a in acc.items()}
 
 
-def test_range_path_for_large_keys_matches_window_path(spark, sf001, small_batches):
+def test_neighbours_do_not_depend_on_block_width(spark, sf001):
     from logflow.operators import changelog as cl
-    from logflow.operators.ordered import neighbor_in_order
+    from logflow.operators.ordered import with_neighbor
     from logflow.plans.changelog import events
 
-    ids = cl.row_changes(events(spark, sf001)).select("tbl", "row_id", "seq").distinct()
-    plain = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "next")
-    split = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "next", max_rows_per_key=3)
-    both = neighbor_in_order(ids, ["tbl", "row_id"], "seq", "prev", max_rows_per_key=0)
-    def rows(df):
-        return sorted(map(tuple, df.collect()))
-
-    assert rows(plain) == rows(split)
-    assert rows(both) == rows(neighbor_in_order(ids, ["tbl", "row_id"], "seq", "prev"))
+    ids = cl.row_changes(events(spark, sf001)).select("tbl", "row_id", "seq", "op").distinct()
+    for direction in ("prev", "next"):
+        wide, narrow = (
+            sorted(map(str, with_neighbor(ids, ["tbl", "row_id"], "seq", direction, ["op"], block_bits=bits).collect())) for bits in (40, 3)
+        )
+        assert wide == narrow

@@ -83,7 +83,7 @@ def test_replayed_and_reordered_batches_do_not_change_the_replica(spark, scratch
     cols = ["email"]
     base = spark.createDataFrame([(1, "a@x"), (2, "b@x")], "id long, email string")
     target = f"{scratch}/replica"
-    init_replica(spark, base, target, "id", cols, n_buckets=4)
+    init_replica(spark, base, target, "id", cols)
 
     def batch(rows):
         return spark.createDataFrame(rows, "row_id long, seq long, op string, row_after string")
@@ -91,7 +91,7 @@ def test_replayed_and_reordered_batches_do_not_change_the_replica(spark, scratch
     b1 = batch([(1, 10, "UPDATE", '{"email": "a2@x"}'), (2, 11, "DELETE", None)])
     b2 = batch([(3, 12, "INSERT", '{"email": "c@x"}')])
     for b in (b1, b2, b1, batch([(2, 5, "UPDATE", '{"email": "old@x"}')])):
-        upsert(_replica_rows(b, "id", cols), target, ["id"], "last_seq", 4)
+        upsert(_replica_rows(b, "id", cols), target)
     got = {r.id: (r.email, r.last_seq) for r in read_replica(spark, target, "id", cols).collect()}
     assert got == {1: ("a2@x", 10), 3: ("c@x", 12)}
 

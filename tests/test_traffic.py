@@ -258,3 +258,22 @@ def test_window_report_labels_are_replaceable(spark, tiny):
     r = plain.orderBy("path", "window_start").first()
     assert r.report.startswith(f"path {r.path} window ")
     assert f" holds {r.n} items (" in r.report
+
+
+def test_backfill_adds_only_the_day_asked_for(spark, scratch):
+    import datetime as dt
+
+    from logflow.plans.traffic import backfill_window_counts
+
+    def at(day, minute):
+        return dt.datetime(2025, 3, day, 0, minute, tzinfo=dt.timezone.utc)
+
+    parsed = spark.createDataFrame(
+        [("t", 0, i, at(day, 5), "/a", "ok") for i, day in enumerate([3, 4, 4, 5])] + [("t", 0, 1, at(4, 5), "/a", "ok")],
+        "topic string, partition int, offset long, ts timestamp, path string, status string",
+    )
+    old = [("/a", at(4, 5), at(4, 6), 9, 0), ("/old", at(4, 5), at(4, 6), 1, 0), ("/a", at(3, 5), at(3, 6), 7, 0)]
+    spark.createDataFrame(old, "path string, window_start timestamp, window_end timestamp, n long, batch_id long").write.parquet(f"{scratch}/counts")
+    for _ in range(2):
+        counts = backfill_window_counts(spark, parsed, f"{scratch}/counts", dt.date(2025, 3, 4), slide="60 seconds")
+        assert sorted((r.path, r.n) for r in counts.collect()) == [("/a", 2), ("/a", 7), ("/old", 1)]
