@@ -37,11 +37,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Returns ``doc_id, class_id, kept``, one row per input row.  ``class_id`` is
     the smallest id of the class, and only the document of that id is ``kept``.
-    Equal documents are collapsed first.  In each band's bucket every document
-    is compared with the bucket's leaders, its smallest ids; those unlike all of
-    them form the bucket of the next round, which has four times the leaders,
-    until none is left.  So no bucket is cut short, and none of alike documents
-    is expanded into all its pairs.  Classes join documents linked through others.
+    Equal documents are collapsed first.  In each band's bucket some leaders are
+    compared with all documents of other classes; then the leaders leave, classes
+    that were found alike join, and the next round has four times the leaders,
+    until one class is left.  So any two documents of a bucket are compared,
+    unless they are in one class already or too far apart by their distances
+    from a third, and none of alike documents is expanded into all its pairs.
+    Classes join documents linked through others.
 
     Words are runs of letters and digits in any case; punctuation and spacing
     don't count.  A text without words (null and empty ones too) is in a class
@@ -71,31 +73,51 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 def _verified_links(docs: DataFrame, distinct: DataFrame, common: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
     """Pairs ``doc_id, leader`` of different texts that are similar enough."""
     spark = docs.sparkSession
-    crowded = lambda rows: rows.groupBy("band", "bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last").drop("last")
-    rows = _crowded(distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket")))
-    rows = stored(rows, "buckets")
+    rows = distinct.where("doc_id is not null").select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    rows = rows.withColumns({"class_id": F.col("doc_id"), "n_links": F.lit(0).cast("long"), "distance": F.lit(None).cast("double")})
+    rows = _mixed(rows)
     sets = stored(
         docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_weigher(common), "doc_id long, shingles binary, weights binary"),
         "shingle-sets",
     )
     links, leaders = spark.createDataFrame([], "doc_id long, leader long"), 1
     while not rows.isEmpty():
-        place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy("doc_id"))
-        first = stored(rows.withColumn("place", place).where(F.col("place") <= leaders).select("band", "bucket", F.col("doc_id").alias("leader")), "leaders")
-        pairs = stored(rows.join(first, ["band", "bucket"]).where("leader < doc_id"), "bucket-pairs")
-        judged = stored(_similarities(pairs.select("doc_id", "leader").distinct(), sets), "similarities").where(F.col("similarity") >= similarity).select("doc_id", "leader")
-        links = links.union(judged)
-        settled = pairs.join(judged, ["doc_id", "leader"]).select("band", "bucket", "doc_id").union(first.select("band", "bucket", F.col("leader").alias("doc_id")))
-        rows = stored(_crowded(rows.join(settled.distinct(), ["band", "bucket", "doc_id"], "left_anti")), "buckets")
+        # Documents with many links come first: they join the most classes.
+        place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy(F.desc("n_links"), "doc_id"))
+        rows = stored(rows.withColumn("place", place), "bucket-places")
+        first = stored(
+            rows.where(F.col("place") <= leaders).select("band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("doc_id", "class_id", "distance", "place"))), "leaders"
+        )
+        # Distances obey the triangle inequality: documents at unlike distances from a third are unlike.
+        near = F.coalesce(F.abs(F.col("distance") - F.col("leader_distance")) <= 1 - similarity + 1e-5, F.lit(True))
+        pairs = rows.join(first, ["band", "bucket"]).where((F.col("place") > F.col("leader_place")) & (F.col("class_id") != F.col("leader_class_id")) & near)
+        pair = [F.greatest("doc_id", "leader_doc_id").alias("doc_id"), F.least("doc_id", "leader_doc_id").alias("leader")]
+        judged = stored(_similarities(pairs.select(*pair).distinct(), sets), "similarities")
+        links = stored(links.union(judged.where(F.col("similarity") >= similarity).select("doc_id", "leader")), "similar-pairs")
+        rows = rows.where(F.col("place") > leaders).drop("place")
+        if leaders == 1:
+            # All of a bucket have met its one leader, the smallest id.
+            met = first.select("band", "bucket", F.col("leader_doc_id").alias("leader"))
+            rows = rows.drop("distance").join(met, ["band", "bucket"]).join(judged, ["doc_id", "leader"]).withColumn("distance", 1 - F.col("similarity")).drop("leader", "similarity")
+        rows = _mixed(_classed(rows, links))
         leaders *= 4
     return links
 
 
-def _crowded(rows: DataFrame) -> DataFrame:
-    """Rows of buckets that hold more than one document."""
+def _classed(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Renew each document's class and number of links."""
+    classes = components(links, "doc_id", "leader").withColumnRenamed("node", "doc_id")
+    counts = links.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
+    known = stored(classes.join(counts, "doc_id"), "linked-documents")
+    rows = rows.drop("class_id", "n_links").join(known, "doc_id", "left")
+    return rows.withColumn("class_id", F.coalesce("component", "doc_id")).withColumn("n_links", F.coalesce("n_links", F.lit(0))).drop("component")
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """Rows of buckets that hold documents of more than one class."""
     rows = stored(rows, "bucket-rows")
-    crowded = rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(stored(crowded, "crowded-buckets"), ["band", "bucket"])
+    mixed = rows.groupBy("band", "bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most").select("band", "bucket")
+    return stored(rows.join(stored(mixed, "mixed-buckets"), ["band", "bucket"]), "buckets")
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
