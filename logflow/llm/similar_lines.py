@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from logflow.llm.storage import stored
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
 # Words are ranked by the frequency of their hash's slot, a table of fixed size.
 _SLOTS = 1 << 18
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.array_remove(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), "")
 
 
 def _slot(word: Column) -> Column:
@@ -37,29 +36,33 @@ def _slot_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(ranks), " ").cast("array<int>")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find the lines that are similar enough to an earlier one.
 
     Earlier means a smaller document id, or a smaller line number in the same
     document.  Returns ``doc_id, line`` (from 0), one row per repeated line.
     Case, punctuation, the order of words and repeats within the line don't
-    count.  Lines of fewer than ``min_words`` different words are headings and
-    the like, and never repeated.  Null and empty texts have no lines.
+    count.  Short lines count like long ones; lines without words are never
+    repeated.  Null and empty texts have no lines.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     ranks = _slot_ranks(docs)
     # A word's rank and 13 more bits of its hash: its place in the order and its identity.
     code = lambda word: F.shiftleft(F.get(ranks, _slot(word)), 13).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 51).cast("int"))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    sets = lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(_words(F.col("words")), code))).alias("codes"))
-    sets = sets.where(F.size("codes") >= min_words).select(F.xxhash64("codes").alias("set"), F.struct("doc_id", "line").alias("place"), "codes")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).select("doc_id", "line", _words(F.col("text")).alias("words"))
+    sets = lines.select("doc_id", "line", F.get("words", F.lit(0)).alias("word"), F.sort_array(F.array_distinct(F.transform("words", code))).alias("codes"))
+    # One code alone is too short to tell all words apart.
+    identity = F.when(F.size("codes") == 1, F.xxhash64("word")).otherwise(F.xxhash64("codes"))
+    sets = sets.where(F.size("codes") > 0).select(identity.alias("set"), F.struct("doc_id", "line").alias("place"), "codes")
     # Equal lines are one set, at the place of the first.
     firsts = stored(sets.groupBy("set").agg(F.min("place").alias("place"), F.max("codes").alias("codes"), F.count("*").alias("n")), "line-sets")
 
     size = F.size("codes")
     # Two words of 64 bits, one bit per word of the line: differing bits bound the differing words from below.
     marks = [F.expr(f"aggregate(codes, 0L, (m, x) -> m | if((x >> 6 & 1) = {half}, shiftleft(1L, x & 63), 0L))").alias(f"marks{half}") for half in (0, 1)]
-    prefix = firsts.select("set", "place", size.alias("size"), *marks, F.posexplode(F.slice("codes", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "code"))
+    # A set too small to be like one with a word more is like its equals only.
+    joined = firsts.where(size >= (size + 1) * similarity - 1e-9)
+    prefix = joined.select("set", "place", size.alias("size"), *marks, F.posexplode(F.slice("codes", 1, size - F.ceil(size * similarity - 1e-9).cast("int") + 1)).alias("at", "code"))
     a, b = prefix.alias("a"), prefix.alias("b")
     shared = F.ceil((F.col("a.size") + F.col("b.size")) * (similarity / (1 + similarity)) - 1e-9)
     differing = sum(F.bit_count(F.col(f"a.marks{half}").bitwiseXOR(F.col(f"b.marks{half}"))) for half in (0, 1))
