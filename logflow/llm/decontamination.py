@@ -22,23 +22,33 @@ UNITS = (
 ).split()
 # Opens a placeholder; its type and the word it stands for follow.
 _SLOT = "\x01"
+# Stands before a capitalised word that opens a sentence or line: a name or an ordinary word.
+_OPENER = "\x02"
 
 
 def template_windows(rows: DataFrame, text: Column, position: str) -> DataFrame:
     """One row per window of five words of ``text``: its ``position``, ``words`` and template ``key``.
 
     Capital letters, punctuation and white space don't count.  Capitalised words
-    within a sentence are taken for names.
+    within a sentence are taken for names.  A window with one that opens a
+    sentence has two rows: ``named`` is 0 where it is an ordinary word, 1 where
+    it is a name.
     """
     text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]) (?=\p{Lu}\p{Ll}+(?![\p{L}\p{N}]))", f" {_SLOT}p")
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}])(?=\p{Lu}\p{Ll}+(?![\p{L}\p{N}]))", _OPENER)
+    units = "|".join(UNITS)
     numbers = F.regexp_replace(text, r"(?<=[0-9])[.,](?=[0-9])", "")
-    numbers = F.regexp_replace(numbers, r"(?<![\p{L}\p{N}])(?=[0-9]+(?![\p{L}\p{N}]))", f"{_SLOT}n")
-    numbers = F.regexp_replace(numbers, rf"(?i)({_SLOT}n[0-9]+) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {_SLOT}u$2")
+    numbers = F.regexp_replace(numbers, rf"(?i)(?<![\p{{L}}\p{{N}}])(?=[0-9]+(?:{units})?(?![\p{{L}}\p{{N}}]))", f"{_SLOT}n")
+    numbers = F.regexp_replace(numbers, rf"(?i)({_SLOT}n[0-9]+) ?({units})(?![\p{{L}}\p{{N}}])", f"$1 {_SLOT}u$2")
     text = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
-    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SLOT}]+", " ")
+    text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SLOT}{_OPENER}]+", " ")
     windows = F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)(?=(\S+" + r" \S+" * (WINDOW_WORDS - 1) + "))"), F.lit(1))
     template = F.when(F.contains(F.col("words"), F.lit(_SLOT)), F.regexp_replace("words", rf"(?<={_SLOT}[npu])\S+", "")).otherwise(F.col("words"))
-    return rows.select("*", F.posexplode(windows).alias(position, "words")).withColumn("key", F.xxhash64(template))
+    opener = F.lit(_OPENER)
+    readings = F.array(F.replace("words", opener, F.lit("")), F.replace("words", opener, F.lit(f"{_SLOT}p")))
+    readings = F.when(F.contains("words", opener), readings).otherwise(F.array("words"))
+    found = rows.select("*", F.posexplode(windows).alias(position, "words"))
+    return found.select(*rows.columns, position, F.posexplode(readings).alias("named", "words")).withColumn("key", F.xxhash64(template))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id_column: str = "doc_id", text_column: str = "text",
@@ -56,28 +66,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
     items = items.distinct().withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
     items = template_windows(items, F.concat(F.when(F.col("ahead") == 1, "a ").otherwise(""), "text"), "place")
     items = items.withColumn("place", F.col("place") - F.col("ahead")).where("place >= 0")
-    items = items.select("item_id", "place", "key", F.col("words").alias("item_words")).distinct()
+    items = items.groupBy("item_id", "place", "key", F.col("words").alias("item_words")).agg(F.min("named").alias("item_named"))
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
     items = stored(items, "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
 
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    windows = template_windows(rows.select("doc_id", "text"), F.col("text"), "at").select("doc_id", "key", "words")
+    windows = template_windows(rows.select("doc_id", "text"), F.col("text"), "at").select("doc_id", "key", "words", "named")
     values = lambda words: F.regexp_extract_all(words, F.lit(rf"{_SLOT}.(\S+)"), F.lit(1))
     matches = windows.join(items, "key").select(
-        "doc_id", "item_id", "place", F.arrays_zip(values(F.col("item_words")).alias("item"), values(F.col("words")).alias("doc")).alias("slots")
+        "doc_id", "item_id", "place", F.greatest("named", "item_named").alias("named"), F.arrays_zip(values(F.col("item_words")).alias("item"), values(F.col("words")).alias("doc")).alias("slots")
     )
-    matches = stored(matches, "benchmark-matches")
+    # Judged twice: with words that open a sentence as ordinary words only, and as names too.
+    matches = stored(matches, "benchmark-matches").withColumn("named", F.explode(F.sequence("named", F.lit(1))))
 
-    found = matches.groupBy("doc_id", "item_id").agg(F.countDistinct("place").alias("found")).join(sizes, "item_id")
+    found = matches.groupBy("doc_id", "item_id", "named").agg(F.countDistinct("place").alias("found")).join(sizes, "item_id")
     found = found.where(F.col("found") >= F.col("windows") * share)
-    filled = matches.select("doc_id", "item_id", F.explode("slots").alias("slot")).groupBy("doc_id", "item_id", "slot").agg(F.count("*").alias("n"))
-    filled = filled.groupBy("doc_id", "item_id", "slot.item").agg(F.sum("n").alias("all"), F.max(F.struct("n", F.col("slot.doc").alias("doc"))).alias("most"))
-    filled = filled.groupBy("doc_id", "item_id").agg(
+    filled = matches.select("doc_id", "item_id", "named", F.explode("slots").alias("slot")).groupBy("doc_id", "item_id", "named", "slot").agg(F.count("*").alias("n"))
+    filled = filled.groupBy("doc_id", "item_id", "named", "slot.item").agg(F.sum("n").alias("all"), F.max(F.struct("n", F.col("slot.doc").alias("doc"))).alias("most"))
+    filled = filled.groupBy("doc_id", "item_id", "named").agg(
         (F.sum("most.n") / F.sum("all")).alias("consistent"), F.max(F.col("most.doc") != F.col("item")).alias("reworded")
     )
     return (
-        found.join(filled, ["doc_id", "item_id"], "left")
+        found.join(filled, ["doc_id", "item_id", "named"], "left")
         .where(F.coalesce("consistent", F.lit(1.0)) >= share)
-        .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("share"), F.coalesce("reworded", F.lit(False)).alias("reworded"))
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(F.col("found") / F.col("windows")).alias("share"), F.max(F.coalesce("reworded", F.lit(False))).alias("reworded"))
     )
