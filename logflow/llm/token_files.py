@@ -33,12 +33,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_column: str
 
     ``tokenizer`` is the path of a byte-level BPE definition of the tokenizers
     library.  Every document ends with ``end_id``; a null or empty text is that
-    id alone.  Special tokens' names in a text are ordinary text.  Rows that
-    repeat an id are written one after another.
+    id alone.  An added token's name in a text, such as ``<|endoftext|>``, is that
+    token's id.  Rows that repeat an id are written one after another.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    vocabulary = 1 + max([end_id, *json.loads(definition)["model"]["vocab"].values()])
+    parsed = json.loads(definition)
+    vocabulary = 1 + max([end_id, *parsed["model"]["vocab"].values(), *(token["id"] for token in parsed.get("added_tokens") or [])])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from logflow.llm.word_tokens import word_encoder

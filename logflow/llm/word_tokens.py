@@ -1,7 +1,8 @@
 """Byte-level BPE over whole blocks of text, by encoding each distinct word once.
 
 The tokenizer's split pattern is applied to all characters of a block at once;
-the tokenizers library then encodes the words not met before.
+the tokenizers library then encodes the words not met before.  It encodes whole
+texts that hold one of the definition's added tokens.
 """
 
 from __future__ import annotations
@@ -69,7 +70,11 @@ class WordEncoder:
     """Encodes blocks of text with one tokenizer, keeping the ids of words met."""
 
     def __init__(self, definition: str):
-        self.model = Tokenizer.from_str(definition).model
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
         self.characters = _byte_characters()
         self.gap = self.characters[0]
         self.gap_id = self.model.token_to_id(self.gap)
@@ -81,6 +86,28 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text's followed by ``end_id``, and the number per text."""
+        ids, counts = self._encode_words(data, offsets, end_id)
+        rows = self._with_added_tokens(data, offsets)
+        if rows:
+            texts = np.split(ids, np.cumsum(counts)[:-1])
+            for row in rows:
+                text = data[offsets[row] : offsets[row + 1]].tobytes().decode()
+                texts[row] = np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end_id], np.int32)
+                counts[row] = len(texts[row])
+            ids = np.concatenate(texts)
+        return ids, counts
+
+    def _with_added_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """The texts in which an added token's name stands."""
+        joined, rows = data.tobytes(), set()
+        for name in self.added:
+            at = joined.find(name)
+            while at >= 0:
+                rows.add(int(np.searchsorted(offsets, at, side="right")) - 1)
+                at = joined.find(name, at + 1)
+        return sorted(rows)
+
+    def _encode_words(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(offsets) - 1
         starts = word_starts(data, offsets)
         if not len(starts):
