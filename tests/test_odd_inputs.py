@@ -44,6 +44,13 @@ def test_spikes_on_steady_paths_and_outages_are_flagged(spark):
     assert (70, "spike") in minutes and {(m, "drop") for m in range(240, 246)} <= minutes and not any(m < 70 for m, _ in minutes)
 
 
+def test_outages_that_last_to_the_end_are_flagged(spark):
+    reqs = [(p, START + timedelta(minutes=m, seconds=s)) for p, last in (("/down", 70), ("/up", 90)) for m in range(last) for s in range(20)]
+    found = traffic.traffic_anomaly_minutes(spark.createDataFrame(reqs, "path string, ts timestamp"))
+    minutes = {(r.path, int(r.t) // 60, r.direction) for r in found.select("path", (F.unix_seconds("minute") - int(START.timestamp())).alias("t"), "direction").collect() if r.t >= 4200}
+    assert {("/down", m, "drop") for m in range(70, 75)} <= minutes and all(p == "/down" and m < 90 for p, m, _ in minutes)
+
+
 def test_forecast_continues_constant_and_linear_series(spark):
     rows = [(p, START + timedelta(hours=h, minutes=59 if i else 0), n) for h in range(72) for p, n in (("/flat", 30), ("/up", h + 1)) for i in range(2)]
     forecast = traffic.request_volume_forecast(spark.createDataFrame(rows, "path string, window_start timestamp, n long"), horizon_hours=3)
