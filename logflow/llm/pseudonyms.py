@@ -134,14 +134,18 @@ def _ssn(text: str, key: bytes) -> str | None:
 def _date(text: str, key: bytes) -> str | None:
     parts = [int(x) for x in re.split(r"\D", text)]
     iso = parts[0] > 31
+    month_first = not iso and parts[1] > 12
+    year, month, day = parts if iso else (parts[2], *parts[:2]) if month_first else parts[::-1]
     try:
-        day = date(*(parts if iso else parts[::-1])).toordinal()
+        old = new = date(year, month, day)
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
+    if not _FIRST_DAY <= old.toordinal() <= _LAST_DAY:
         return None
-    new = date.fromordinal(_FIRST_DAY + permuted(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date", key))
-    return new.isoformat() if iso else new.strftime(f"%d{text[2]}%m{text[5]}%Y")
+    # Days over 12 stay over 12: they tell which of day and month comes first.
+    while new is old or (new.day > 12) != (old.day > 12):
+        new = date.fromordinal(_FIRST_DAY + permuted(new.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date", key))
+    return new.isoformat() if iso else new.strftime(f"%m{text[2]}%d{text[5]}%Y" if month_first else f"%d{text[2]}%m{text[5]}%Y")
 
 
 def _secret(text: str, key: bytes) -> str:
@@ -172,7 +176,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
     Kinds: e-mail addresses, IPv4 addresses, telephone numbers, payment cards
     (Luhn check), IBANs (check digits), US social security numbers, dates from
-    1900 to 2099, and keys of 32 or more hexadecimal digits (not letters alone).  Values that fail
+    1900 to 2099 (day first, or month first if only that fits), and keys of 32 or more hexadecimal digits (not letters alone).  Values that fail
     their check stay.  Adds ``replaced``, a map from kind to count (empty if
     there were none); a null text stays null.  ``key`` fixes the permutations:
     keep it secret, and the same for all runs whose results are to be linked.
