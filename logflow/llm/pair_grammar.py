@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 
-ROUNDS = 2
 # A pair must occur this often in a shard to earn a rule.
 FREQUENT = 128
 _SLOTS = 17
 
 
 def compress(ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> dict[str, np.ndarray]:
-    """Replace frequent pairs of neighbours by new symbols, round after round.
+    """Replace frequent pairs of neighbours by new symbols until none is frequent.
 
     ``ids`` holds sequences of the given ``lengths`` end to end; no rule spans two.
-    Each round gives rules to the most frequent pairs, as many as leave the
-    symbols within 16 bits when the vocabulary is.  Returns ``symbols``, their
+    Each round gives rules to the most frequent pairs, at most half as many as
+    still leave the symbols within 16 bits when the vocabulary is.  Returns ``symbols``, their
     number per sequence (``parts``), the ``rules`` as pairs of earlier symbols,
     the symbols' expansion lengths (``spans``), and the first symbol of each round.
     """
@@ -24,8 +23,8 @@ def compress(ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> dict[str,
     last[np.cumsum(lengths)[lengths > 0] - 1] = True
     room = (1 << 16 if vocabulary < 1 << 16 else 1 << 24) - vocabulary
     rules, firsts, following = [np.zeros((0, 2), np.int64)], [], vocabulary
-    for _ in range(ROUNDS):
-        codes, at, which = _frequent_pairs(symbols, last, room // ROUNDS)
+    while room:
+        codes, at, which = _frequent_pairs(symbols, last, (room + 1) // 2)
         # Where pairs overlap, every second one of the chain is replaced.
         chain = np.concatenate(([True], np.diff(at) != 1)) if len(at) else np.zeros(0, bool)
         step = np.arange(len(at)) - np.maximum.accumulate(np.where(chain, np.arange(len(at)), 0))
@@ -40,7 +39,7 @@ def compress(ids: np.ndarray, lengths: np.ndarray, vocabulary: int) -> dict[str,
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         symbols, last = symbols[keep], last[keep]
-        following += len(used)
+        following, room = following + len(used), room - len(used)
     rules = np.concatenate(rules)
     spans = np.ones(following, np.int64)
     for first, end in zip(firsts, [*firsts[1:], following]):
