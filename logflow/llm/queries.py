@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logflow.llm import decontamination, language, main_text, mixture, near_duplicates, projections, pseudonyms, repeated_passages, similar_lines, token_files
+from logflow.llm import (
+    decontamination, language, main_text, mixture, near_duplicates, phrases, projections, pseudonyms, repeated_passages, similar_lines, token_files,
+    url_rules,
+)
 from logflow.session import run_folder
 from logflow.sources.tables import read_table
 
@@ -76,3 +79,24 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+
+
+URL_RULES = [
+    ("com", "/", False),
+    ("example.com", "/en/", True),
+    ("www.example.com", "/en/", False),
+    ("net", "/es/", True),
+    ("net", "/fr/", True),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a small set of rules allows or blocks every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, blocks boolean")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
