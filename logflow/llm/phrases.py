@@ -19,6 +19,8 @@ or a line break.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from logflow.llm.text_arrays import U64, blocks, mix, prefix_sums, run_hashes
 MOST_WORDS = 4
 TABLE_BITS = 27
 GROUP_LEAVES = 250_000
+RANGE_BITS = 16
+SLOTS_AT_ONCE = 1 << 23
 NO_LANGUAGE = "und"
 
 _SPACES = list(b" \t")
@@ -86,22 +90,45 @@ def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def _possible_prefixes(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A table of ``2**bits`` flags: those of every word and pair that occurs ``least`` times are set."""
+    """A table of ``2**bits`` flags: those of every word and pair that occurs ``least`` times are set.
+
+    Tasks exchange their counts as packed arrays, one per range of the table.
+    """
     mask = U64((1 << bits) - 1)
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(slots: list[np.ndarray]) -> pa.RecordBatch:
+        slot, n = np.unique(np.concatenate(slots), return_counts=True)
+        places, firsts = np.unique(slot >> RANGE_BITS, return_index=True)
+        low, n = slot.astype(f"u{RANGE_BITS // 8}"), n.astype(np.uint32)
+        cuts = [*firsts, len(slot)]
+        return pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), *[pa.array([x[i:j].tobytes() for i, j in pairwise(cuts)], pa.binary()) for x in (low, n)]], names=["place", "slots", "counts"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, size = [], 0
         for batch in batches:
             for _, words in _texts_of(batch):
-                both = np.concatenate((words.hashes, words.pair_hashes()[words.goes_on])) & mask
-                slot, n = np.unique(both.astype(np.int32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(n)], names=["slot", "n"])
-
-    counts = docs.mapInArrow(slots, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    flags = counts.where(F.col("n") >= least).groupBy(F.shiftright("slot", 3).alias("place")).agg(F.bit_or(F.expr("shiftleft(1, slot & 7)")).alias("flags"))
-    found = stored(flags, "frequent-prefixes").toArrow()  # 2**(bits - 3) rows at most
-    table = np.zeros(1 << (bits - 3), dtype=np.uint8)
-    table[found.column("place").to_numpy()] = found.column("flags").to_numpy()
-    return table
+                slots.append((np.concatenate((words.hashes, words.pair_hashes()[words.goes_on])) & mask).astype(np.uint32))
+                size += len(slots[-1])
+                if size >= SLOTS_AT_ONCE:
+                    yield packed(slots)
+                    slots, size = [], 0
+        if size:
+            yield packed(slots)
+
+    def flagged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for place, same in groupby(rows, key=itemgetter("place")):
+            totals = np.zeros(1 << RANGE_BITS, dtype=np.int64)
+            for row in same:
+                totals[np.frombuffer(row["slots"], f"u{RANGE_BITS // 8}")] += np.frombuffer(row["counts"], np.uint32)
+            yield pa.RecordBatch.from_pydict({"place": pa.array([place], pa.int32()), "flags": [np.packbits(totals >= least, bitorder="little").tobytes()]})
+
+    counts = docs.mapInArrow(counted, "place int, slots binary, counts binary").repartition("place").sortWithinPartitions("place")
+    found = stored(counts.mapInArrow(flagged, "place int, flags binary"), "frequent-prefixes").collect()  # 2**bits flags at most
+    table = np.zeros((1 << max(0, bits - RANGE_BITS), 1 << (RANGE_BITS - 3)), dtype=np.uint8)
+    for row in found:
+        table[row.place] = np.frombuffer(row.flags, np.uint8)
+    return table.reshape(-1)
 
 
 def _leaves(docs: DataFrame, possible: np.ndarray, bits: int) -> DataFrame:
