@@ -61,11 +61,21 @@ def snapshot_as_of(events: DataFrame, as_of, inclusive: bool = True) -> DataFram
     return latest.filter(F.col("op") != "DELETE").select("tbl", "row_id", "seq", "row_after")
 
 
-def image_columns(row_after: Column, columns: list[str] | tuple) -> list[Column]:
-    """Members of a JSON row image as string columns (null when absent, null or unparsable)."""
+def row_image(row_after, columns: list[str] | tuple) -> Column:
+    """Members of a JSON row image as a struct of strings (null when absent, null or unparsable).
+
+    Select it as a column of its own before its members, or each of them parses the
+    image again.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    parsed = F.from_json(whole_json(row_after), schema, {"mode": "PERMISSIVE"})
-    return [parsed[c].alias(c) for c in columns]
+    text = F.col(row_after) if isinstance(row_after, str) else row_after
+    return F.from_json(whole_json(text), schema, {"mode": "PERMISSIVE"})
+
+
+def position_at(events: DataFrame, as_of) -> int:
+    """The greatest ``seq`` of events up to ``as_of``; below every ``seq`` if there is none."""
+    last = events.where(F.col("ts") <= F.lit(as_of).cast("timestamp")).agg(F.max("seq")).first()[0]
+    return -(1 << 63) if last is None else last
 
 
 def restore_table(
@@ -84,17 +94,12 @@ def restore_table(
     (null for untouched base rows).
     """
     latest = latest_change(changes, ["row_id"], ["op", "row_after"])
-    merged = base.select(F.col(key).alias("row_id"), *columns).join(
-        latest, "row_id", "full_outer"
-    )
-    from_image = image_columns(F.col("row_after"), columns)
+    images = latest.select("row_id", "seq", "op", row_image("row_after", columns).alias("_image"))
+    merged = base.select(F.col(key).alias("row_id"), *columns).join(images, "row_id", "full_outer")
     changed = F.col("seq").isNotNull()
     out = merged.filter(~changed | (F.col("op") != "DELETE")).select(
         F.col("row_id").alias(key),
-        *[
-            F.when(changed, img).otherwise(F.col(c)).alias(c)
-            for c, img in zip(columns, from_image)
-        ],
+        *[F.when(changed, F.col("_image")[c]).otherwise(F.col(c)).alias(c) for c in columns],
         *([F.col("seq").alias(keep_seq)] if keep_seq else []),
     )
     return out

@@ -8,7 +8,7 @@ data itself is one distributed aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The largest row, in bytes, that the string columns of one row may use together.
@@ -82,6 +82,34 @@ def choose_key(df: DataFrame, candidates: list[tuple[str, str]]) -> DataFrame:
     ).orderBy("position")
 
 
+def choose_composite_key(df: DataFrame, candidates: list[tuple[str, list[str]]]) -> DataFrame:
+    """Test keys of several columns: ``position, candidate, key_columns, n_null, n_duplicate, chosen``.
+
+    ``n_null`` counts rows with a null in any of the key's columns, ``n_duplicate``
+    those beyond the first of each combination without nulls.  The first key with
+    neither is chosen.  One pass measures all keys: a row gives one digest of its
+    values per key, null if one of them is, and equal digests are counted map-side.
+    """
+    columns = {c for _, key in candidates for c in key}
+
+    def exact(column: str, kind: str) -> Column:
+        """The value as bytes or text; a timestamp's text would repeat when clocks go back."""
+        value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
+        return value if kind == "binary" else value.cast("string")
+
+    # Hashes of single values keep ("ab", "c") apart from ("a", "bc").
+    values = df.select(*[F.sha2(exact(c, kind), 256).alias(c) for c, kind in df.dtypes if c in columns])
+    digests = F.array(*[F.unhex(F.sha2(F.concat(*key), 256)) for _, key in candidates])
+    counts = values.select(F.posexplode(digests).alias("index", "digest")).groupBy("index", "digest").agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("digest").isNull()
+    measured = counts.groupBy("index").agg(F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"), F.sum(F.when(~is_null, F.col("n") - 1).otherwise(0)).alias("n_duplicate"))
+    found = {r["index"]: (r["n_null"], r["n_duplicate"]) for r in measured.collect()}  # one row per key
+    figures = [found.get(i, (0, 0)) for i in range(len(candidates))]
+    first = next((i for i, pair in enumerate(figures) if pair == (0, 0)), None)
+    rows = [(i + 1, name, key, *figures[i], i == first) for i, (name, key) in enumerate(candidates)]
+    return df.sparkSession.createDataFrame(rows, "position int, candidate string, key_columns array<string>, n_null long, n_duplicate long, chosen boolean")
+
+
 def write_key_ordered(df: DataFrame, key: list[str] | str, path: str, num_partitions: int | None = None) -> None:
     """Store ``df`` in key order: range-partitioned by key and sorted within each file.
 

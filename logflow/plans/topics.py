@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logflow.operators import tables as tb
 from logflow.operators import topics as tp
 from logflow.plans.traffic import api_traffic_batch, topic_records
 from logflow.session import run_folder
@@ -82,6 +83,24 @@ def window_messages(spark: SparkSession, folder: str) -> DataFrame:
     return tp.window_messages(api_traffic_batch(spark, folder))
 
 
+# Unique indexes of the stored topic table, in definition order.
+RECORD_KEYS = [
+    ("uk_client_time", ["key", "timestamp"]),
+    ("uk_partition_offset", ["partition", "offset"]),
+    ("uk_record", ["topic", "partition", "offset"]),
+]
+
+
+def choose_composite_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the key of the topic's distinct records and store them in its order."""
+    records = tp.dedupe_records(topic_records(spark, folder))
+    report = tb.choose_composite_key(records, RECORD_KEYS)
+    chosen = report.where("chosen").first()
+    if chosen is not None:
+        tb.write_key_ordered(records, chosen.key_columns, run_folder(spark, "records-by-key") + "/records")
+    return report
+
+
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.
 DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM topic_records"
 
@@ -116,3 +135,21 @@ WITH r AS (
 SELECT *, CASE WHEN value IS NULL THEN 'filtered' WHEN size > 1048576 THEN 'too_large' ELSE 'ok' END AS status
 FROM r
 """
+
+# Each key's nulls and duplicates, counted over whole combinations.
+COMPOSITE_KEYS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, timestamp FROM topic_records),
+m AS (
+  SELECT 1 AS position, 'uk_client_time' AS candidate, ['key', 'timestamp'] AS key_columns,
+         count(*) FILTER (WHERE key IS NULL OR timestamp IS NULL) AS n_null,
+         count(*) FILTER (WHERE key IS NOT NULL AND timestamp IS NOT NULL)
+           - count(DISTINCT (key, timestamp)) FILTER (WHERE key IS NOT NULL AND timestamp IS NOT NULL) AS n_duplicate FROM r
+  UNION ALL
+  SELECT 2, 'uk_partition_offset', ['partition', 'offset'], 0, count(*) - count(DISTINCT (partition, "offset")) FROM r
+  UNION ALL
+  SELECT 3, 'uk_record', ['topic', 'partition', 'offset'], 0, count(*) - count(DISTINCT (topic, partition, "offset")) FROM r
+)
+SELECT position, candidate, key_columns, n_null, n_duplicate,
+       coalesce(position = (SELECT min(position) FROM m WHERE n_null = 0 AND n_duplicate = 0), false) AS chosen
+FROM m
+"""

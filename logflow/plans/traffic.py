@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.time import utc_date
 from logflow.operators import access_log as alo
+from logflow.operators import sessions
 from logflow.operators import traffic as tr
 from logflow.operators import windows as win
 from logflow.session import run_folder, session_zone
@@ -88,6 +89,12 @@ def requests_by_client_path(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's requests in sessions that 30 minutes of silence end."""
+    reqs = requests(spark, folder, extra=["key"])
+    return sessions.client_sessions(reqs.select(alo.al.decode_utf8("key").alias("client"), "ts", "path"))
+
+
 def parse_status_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return tr.parse_status_by_hour(topic_records(spark, folder))
 

@@ -42,6 +42,7 @@ CASES = [
     (topics.partition_load, topics.PARTITION_LOAD_SQL),
     (topics.offset_gaps, topics.OFFSET_GAPS_SQL),
     (topics.prepare_records, topics.PREPARED_RECORDS_SQL),
+    (topics.choose_composite_key, topics.COMPOSITE_KEYS_SQL),
 ]
 
 

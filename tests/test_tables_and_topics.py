@@ -173,3 +173,24 @@ def test_choose_key_and_widths_match_python(spark):
             assert w.n_too_big == sum(x > 65_532 for x in nbytes)
         assert widths["*"].max_bytes == max(row_bytes)
         assert widths["*"].n_too_big == sum(x > 65_532 for x in row_bytes)
+
+
+def test_composite_keys_count_nulls_and_repeats_of_whole_combinations(spark):
+    rows = [("ab", "c", 1), ("a", "bc", 1), ("a", None, 2), ("a", None, 3), (None, None, 4), ("x", "y", 5), ("x", "y", 6)]
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    report = tb.choose_composite_key(df, [("ab", ["a", "b"]), ("an", ["a", "n"]), ("n", ["n", "n"])]).collect()
+    assert [tuple(r) for r in report] == [(1, "ab", ["a", "b"], 3, 1, False), (2, "an", ["a", "n"], 1, 0, False), (3, "n", ["n", "n"], 0, 1, False)]
+    assert [r.chosen for r in tb.choose_composite_key(df.limit(0), [("ab", ["a", "b"]), ("n", ["n"])]).collect()] == [True, False]
+
+
+def test_files_have_disjoint_ranges_of_a_composite_key(spark, tiny, scratch):
+    key = ["topic", "partition", "offset"]
+    records = tp.dedupe_records(topics.topic_records(spark, tiny))
+    tb.write_key_ordered(records, key, f"{scratch}/records", 5)
+    ranges = []
+    for name in glob.glob(f"{scratch}/records/*.parquet"):
+        values = [tuple(r.values()) for r in pq.read_table(name, columns=key).select(key).to_pylist()]
+        assert values == sorted(values)
+        ranges += [(values[0], values[-1])] if values else []
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
