@@ -4,7 +4,7 @@ Steps, in order: remove ``/* */`` comments; lower-case; replace each quoted
 string (``''`` escapes; an unclosed quote runs to the end) by ``?``; replace
 each numeric literal that is not part of an identifier by ``?``; replace a
 parenthesised list of only ``?`` items by ``(?+)``; collapse runs of white
-space to one space; trim; drop one trailing ``;``.  All regexes are literals
+space to one space; trim; drop one trailing ``;``; trim again.  All regexes are literals
 applied by JVM built-ins.
 
 Java's regex engine recurses once per repetition of a group, so a statement
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK_COMMENT = r"(?s)/\*.*?\*/"
 QUOTED = r"'[^']*+(?:''[^']*+)*+(?:'|\z)"
-NUMBER = r"(?<![\w$.])[0-9]+(?:\.[0-9]+)?(?:e[+-]?[0-9]+)?(?![\w$])"
+NUMBER = r"(?<![\w$.])(?:0x[0-9a-f]+|(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?)(?![\w$])"
 PLACEHOLDER_LIST = r"\(\s*+\?(?:\s*+,\s*+\?)*+\s*+\)"
 WHITESPACE = r"\s+"
 TRAILING_SEMICOLON = r";\z"
@@ -35,4 +35,4 @@ def fingerprint(sql) -> Column:
     s = F.regexp_replace(s, F.lit(PLACEHOLDER_LIST), F.lit("(?+)"))
     s = F.regexp_replace(s, F.lit(WHITESPACE), F.lit(" "))
     s = F.trim(s)
-    return F.regexp_replace(s, F.lit(TRAILING_SEMICOLON), F.lit(""))
+    return F.trim(F.regexp_replace(s, F.lit(TRAILING_SEMICOLON), F.lit("")))

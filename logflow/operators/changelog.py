@@ -105,6 +105,28 @@ def restore_table(
     return out
 
 
+def change_messages(base: DataFrame, changes: DataFrame, key: str, columns: list[str] | tuple) -> DataFrame:
+    """One message per change, with the row before and after it: ``seq, key, value``.
+
+    ``value`` is a JSON object with ``seq``, ``op``, ``ts`` (epoch milliseconds),
+    ``before`` and ``after``; the row before a logged row's first change comes from
+    ``base``.  Base rows take part as changes below every ``seq``, so the previous
+    row is found without a join, also for rows that change all the time.
+    """
+    image = F.struct(*columns)
+    once = drop_copies(changes.select("row_id", "seq", "op", "ts", "row_after"))
+    logged = once.select("row_id", "seq", "op", "ts", row_image("row_after", columns).alias("image"))
+    stored = base.select(F.col(key).alias("row_id"), F.lit(-(1 << 62)).alias("seq"), F.lit("BASE").alias("op"), F.lit(None).cast("timestamp").alias("ts"), image.alias("image"))
+    steps = with_neighbor(logged.unionByName(stored), ["row_id"], "seq", "prev", carry=["op", "image"]).where("op <> 'BASE'")
+
+    def row(op: str, image: str, name: str) -> Column:
+        members = F.struct(F.col("row_id").alias(key), *[F.col(image)[c].alias(c) for c in columns])
+        return F.when(F.col(op) != "DELETE", members).alias(name)
+
+    body = F.struct("seq", "op", F.unix_millis("ts").alias("ts"), row("prev_op", "prev_image", "before"), row("op", "image", "after"))
+    return steps.select("seq", F.col("row_id").cast("string").alias("key"), F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+
+
 def audit_statements(
     statements: DataFrame, rules: list[tuple[str, str, str]], text: str = "statement"
 ) -> DataFrame:

@@ -123,6 +123,28 @@ def write_key_ordered(df: DataFrame, key: list[str] | str, path: str, num_partit
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
 
 
+def schema_problems(df: DataFrame, schema_columns: DataFrame, table: str, row_limit: int = ROW_BYTE_LIMIT) -> Column:
+    """What the declared schema forbids in a row of ``df``: an array of ``column_name, reason``.
+
+    Reasons are ``null`` in a column declared without nulls, ``too long`` (more
+    characters than declared) and, for column ``*``, ``too many bytes`` in all CHAR and
+    VARCHAR values together.
+    """
+    problems, row_bytes = [], F.lit(0).cast("long")
+    for column in _declared(schema_columns, table):
+        name = column["column_name"]
+        if name not in df.columns:
+            continue
+        if not column["is_nullable"]:
+            problems.append((F.col(name).isNull(), name, "null"))
+        if column["data_type"] in ("CHAR", "VARCHAR"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+            if column["char_length"] is not None:
+                problems.append((F.char_length(name) > column["char_length"], name, "too long"))
+    problems.append((row_bytes > row_limit, "*", "too many bytes"))
+    return F.array_compact(F.array(*[F.when(forbidden, F.struct(F.lit(name).alias("column_name"), F.lit(reason).alias("reason"))) for forbidden, name, reason in problems]))
+
+
 def string_columns(schema_columns: DataFrame, table: str) -> list[tuple[str, int]]:
     """``(column_name, char_length)`` of the CHAR and VARCHAR columns of ``table``."""
     return [

@@ -61,6 +61,26 @@ def audit_changes(spark: SparkSession, folder: str) -> DataFrame:
     return cl.dedupe_events(hits.select("seq", "ts", "rule", "severity", "statement"))
 
 
+def publish_changes(messages: DataFrame, path: str, topic: dict | None = None) -> None:
+    """Write ``seq, key, value`` to a topic-shaped folder, or to the Kafka topic that options ``topic`` name.
+
+    Messages of one key are sent by one task in ``seq`` order, as their readers need them.
+    """
+    in_order = messages.repartition("key").sortWithinPartitions("key", "seq")
+    if topic:
+        in_order.select("key", "value").write.format("kafka").options(**topic).save()
+    else:
+        in_order.write.parquet(path)
+
+
+def account_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change to accounts as a message with the row before and after it."""
+    path = run_folder(spark, "account-changes") + "/topic"
+    base = read_table(spark, folder, "account_snapshot")
+    publish_changes(cl.change_messages(base, account_changes(spark, folder), "id", ACCOUNT_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
     hist = cl.history(account_changes(spark, folder).select(*cl.CHANGE_KEY, "seq", "op", "ts", "row_after"))
     return hist.select(

@@ -18,7 +18,7 @@ from logflow.operators import traffic as tr
 from logflow.operators import windows as win
 from logflow.session import run_folder, session_zone
 from logflow.sources.tables import read_table
-from logflow.streaming.traffic import latest_counts
+from logflow.streaming.traffic import COUNT_VERSIONS, latest_counts
 from logflow.streaming.upsert import upsert
 
 
@@ -155,8 +155,8 @@ def backfill_window_counts(
     them (``path, window_start, window_end, n, batch_id``).  Windows that start
     on ``day`` are counted again from ``parsed``, the parsed records of the whole
     topic; only event times from ``day`` to one window length past it are
-    shuffled.  The new counts are added as the newest version, so rows of other
-    windows stay and a run that was cut off can be repeated.  Returns the newest
+    shuffled.  The new counts are added as a version that only later
+    micro-batches replace, so rows of other windows stay and a run that was cut off can be repeated.  Returns the newest
     counts of all windows.
     """
     the_day = F.lit(day).cast("date")
@@ -164,6 +164,8 @@ def backfill_window_counts(
     horizon = day_start + F.expr("INTERVAL 1 DAY") + F.expr(f"INTERVAL {size}")
     scoped = alo.counted_requests(parsed.filter((F.col("ts") >= day_start) & (F.col("ts") < horizon)))
     fresh = win.sliding_count(scoped, "path", "ts", size, slide).filter(utc_date("window_start") == the_day)
-    newest = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
-    upsert(fresh.withColumn("batch_id", F.lit((newest or 0) + 1).cast("long")), table)
-    return latest_counts(spark.read.parquet(table))
+    versions = spark.read.schema(COUNT_VERSIONS).parquet(table)
+    batch_id, backfills = versions.agg(F.max("batch_id"), F.max("backfill")).first()
+    version = {"batch_id": F.lit(batch_id or 0).cast("long"), "backfill": F.lit((backfills or 0) + 1)}
+    upsert(fresh.withColumns(version), table)
+    return latest_counts(spark.read.schema(COUNT_VERSIONS).parquet(table))

@@ -56,3 +56,9 @@ def test_forecast_continues_constant_and_linear_series(spark):
     forecast = traffic.request_volume_forecast(spark.createDataFrame(rows, "path string, window_start timestamp, n long"), horizon_hours=3)
     got = {p: [round(r.n_forecast, 6) for r in sorted(forecast.collect(), key=lambda r: r.hour) if r.path == p] for p in ("/flat", "/up")}
     assert got == {"/flat": [60, 60, 60], "/up": [146, 148, 150]}
+
+
+def test_forecast_of_hours_without_data_is_the_paths_mean(spark):
+    rows = [("/a", START + timedelta(minutes=m), 10) for m in range(6 * 60)]
+    forecast = traffic.request_volume_forecast(spark.createDataFrame(rows, "path string, window_start timestamp, n long"))
+    assert [r.n_forecast for r in forecast.collect()] == [600] * 6

@@ -17,7 +17,9 @@ CASES = [
     ("SELECT /* hint */ a FROM t1 WHERE b IN (1, 2,3)", "select a from t1 where b in (?+)"),
     ("SELECT a\n  FROM  t WHERE s = 'open", "select a from t where s = ?"),
     ("UPDATE t SET c2 = 'x' WHERE id IN ('a', 'b');", "update t set c2 = ? where id in (?+)"),
-    ("select 1 ;", "select ? "),
+    ("select 1 ;", "select ?"),
+    ("select .5, 1., 0x1F, -2.5E-3, 1e5", "select ?, ?, ?, -?, ?"),
+    ("select t1.c, x1, 0xZZ from t.5a", "select t1.c, x1, 0xzz from t.5a"),
     ("select col_1, t2.c3 from t2", "select col_1, t2.c3 from t2"),
     ("select f(1, a)", "select f(?, a)"),
 ]

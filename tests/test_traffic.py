@@ -277,3 +277,24 @@ def test_backfill_adds_only_the_day_asked_for(spark, scratch):
     for _ in range(2):
         counts = backfill_window_counts(spark, parsed, f"{scratch}/counts", dt.date(2025, 3, 4), slide="60 seconds")
         assert sorted((r.path, r.n) for r in counts.collect()) == [("/a", 2), ("/a", 7), ("/old", 1)]
+
+
+def test_stream_updates_after_backfills_count(spark, scratch):
+    import datetime as dt
+
+    from logflow.plans.traffic import backfill_window_counts
+    from logflow.streaming.traffic import COUNT_VERSIONS, latest_counts
+    from logflow.streaming.upsert import upsert
+
+    at = dt.datetime(2025, 3, 4, 0, 5, tzinfo=dt.timezone.utc)
+    end, table = at + dt.timedelta(minutes=1), f"{scratch}/counts"
+    parsed = spark.createDataFrame([("t", 0, i, at, "/a", "ok") for i in range(9)], "topic string, partition int, offset long, ts timestamp, path string, status string")
+
+    def streamed(n, batch_id):
+        upsert(spark.createDataFrame([("/a", at, end, n, batch_id)], "path string, window_start timestamp, window_end timestamp, n long, batch_id long"), table)
+
+    streamed(5, 3)
+    for _ in range(2):
+        assert [r.n for r in backfill_window_counts(spark, parsed, table, at.date(), slide="60 seconds").collect()] == [9]
+    streamed(12, 4)
+    assert [r.n for r in latest_counts(spark.read.schema(COUNT_VERSIONS).parquet(table)).collect()] == [12]
