@@ -15,6 +15,7 @@ from logflow.llm.storage import stored
 
 WINDOW_WORDS = 5
 SHARE = 0.8
+SLOTS = 1 << 24
 UNITS = (
     "mm cm dm m km in inch inches ft foot feet yd yard yards mi mile miles mg g kg t lb lbs oz pound pounds ounce ounces ton tons "
     "ml cl l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months "
@@ -43,12 +44,28 @@ def template_windows(rows: DataFrame, text: Column, position: str) -> DataFrame:
     text = F.when(text.rlike("[0-9]"), numbers).otherwise(text)
     text = F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{_SLOT}{_OPENER}]+", " ")
     windows = F.regexp_extract_all(F.lower(text), F.lit(r"(?<!\S)(?=(\S+" + r" \S+" * (WINDOW_WORDS - 1) + "))"), F.lit(1))
-    template = F.when(F.contains(F.col("words"), F.lit(_SLOT)), F.regexp_replace("words", rf"(?<={_SLOT}[npu])\S+", "")).otherwise(F.col("words"))
+
+    def keyed(words: Column) -> Column:
+        template = F.when(F.contains(words, F.lit(_SLOT)), F.regexp_replace(words, rf"(?<={_SLOT}[npu])\S+", "")).otherwise(words)
+        return F.struct(words.alias("words"), F.xxhash64(template).alias("key"))
+
     opener = F.lit(_OPENER)
     readings = F.array(F.replace("words", opener, F.lit("")), F.replace("words", opener, F.lit(f"{_SLOT}p")))
     readings = F.when(F.contains("words", opener), readings).otherwise(F.array("words"))
     found = rows.select("*", F.posexplode(windows).alias(position, "words"))
-    return found.select(*rows.columns, position, F.posexplode(readings).alias("named", "words")).withColumn("key", F.xxhash64(template))
+    # Keys come out of the generator, so that a later filter on them does not compute them again.
+    return found.select(*rows.columns, position, F.posexplode(F.transform(readings, keyed)).alias("named", "_window")).select(*rows.columns, position, "named", "_window.*")
+
+
+def _is_possible(key: str, keys: DataFrame) -> Column:
+    """Whether ``key`` can be among ``keys``: false for nearly all others, from one bit per slot of a table of fixed size."""
+    slots = keys.select(F.expr(f"pmod(key, {SLOTS})").alias("slot"))
+    words = slots.groupBy(F.expr("slot div 64").alias("id")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits"))
+    every = keys.sparkSession.range(SLOTS // 64).join(words, "id", "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    in_order = F.sort_array(F.collect_list(F.struct("id", "bits")))
+    table = every.agg(F.transform(in_order, lambda word: word["bits"])).scalar()
+    slot = F.pmod(key, F.lit(SLOTS))
+    return F.getbit(F.get(table, F.floor(slot / 64).cast("int")), (slot % 64).cast("int")) == 1
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id_column: str = "doc_id", text_column: str = "text",
@@ -74,7 +91,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, id
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     windows = template_windows(rows.select("doc_id", "text"), F.col("text"), "at").select("doc_id", "key", "words", "named")
     values = lambda words: F.regexp_extract_all(words, F.lit(rf"{_SLOT}.(\S+)"), F.lit(1))
-    matches = windows.join(items, "key").select(
+    # Only windows that a benchmark item can have are shuffled.
+    matches = windows.where(_is_possible("key", items)).join(items, "key").select(
         "doc_id", "item_id", "place", F.greatest("named", "item_named").alias("named"), F.arrays_zip(values(F.col("item_words")).alias("item"), values(F.col("words")).alias("doc")).alias("slots")
     )
     # Judged twice: with words that open a sentence as ordinary words only, and as names too.
