@@ -77,7 +77,7 @@ def test_restore_as_of_matches_replay(spark, sf001, log):
 
 
 def test_replayed_and_reordered_batches_do_not_change_the_replica(spark, scratch):
-    from logflow.streaming.replica import _replica_rows, init_replica, read_replica
+    from logflow.streaming.replica import init_replica, read_replica, replica_rows
     from logflow.streaming.upsert import upsert
 
     cols = ["email"]
@@ -91,7 +91,7 @@ def test_replayed_and_reordered_batches_do_not_change_the_replica(spark, scratch
     b1 = batch([(1, 10, "UPDATE", '{"email": "a2@x"}'), (2, 11, "DELETE", None)])
     b2 = batch([(3, 12, "INSERT", '{"email": "c@x"}')])
     for b in (b1, b2, b1, batch([(2, 5, "UPDATE", '{"email": "old@x"}')])):
-        upsert(_replica_rows(b, "id", cols), target)
+        upsert(replica_rows(b, "id", cols), target)
     got = {r.id: (r.email, r.last_seq) for r in read_replica(spark, target, "id", cols).collect()}
     assert got == {1: ("a2@x", 10), 3: ("c@x", 12)}
 
