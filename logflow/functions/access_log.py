@@ -50,6 +50,18 @@ def latency_ms(raw) -> Column:
     return F.regexp_extract(c, LATENCY_PATTERN, 1).try_cast("bigint")
 
 
+# What follows the "]" that ends the parsed URI.
+AFTER_URI_PATTERN = r"\A.*: \d{2}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} uri\[.*?\](.*)\z"
+STATUS_PATTERN = r"\A.*? status=([^ ]*)"
+
+
+def http_status(raw) -> Column:
+    """The line's first ``status=`` field behind the URI as an integer from 100 to 599, else null."""
+    c = F.col(raw) if isinstance(raw, str) else raw
+    value = F.regexp_extract(F.regexp_extract(c, AFTER_URI_PATTERN, 1), STATUS_PATTERN, 1)
+    return F.when(value.rlike(r"\A[1-5][0-9][0-9]\z"), value.cast("int"))
+
+
 def decode_utf8(col) -> Column:
     """Bytes to text as UTF-8, each invalid sequence replaced by U+FFFD; null stays null."""
     c = F.col(col) if isinstance(col, str) else col

@@ -131,6 +131,19 @@ def backlog_by_group(nodes: DataFrame, held: DataFrame, root: str) -> DataFrame:
     )
 
 
+def slot_gaps(nodes: DataFrame, root: str) -> DataFrame:
+    """Hours without a node between a task's first and last slot: ``grp, task, gap_start, gap_end, n_missing``.
+
+    One row per unbroken run of hours.  Nodes whose name is no ``yyyy.MM.dd.HH`` are ignored.
+    """
+    hour = F.when(F.col("slot").rlike(r"\A[0-9]{4}(\.[0-9]{2}){3}\z"), F.try_to_timestamp(F.concat("slot", F.lit("Z")), F.lit("yyyy.MM.dd.HHX")))
+    slots = task_nodes(nodes, root).select("grp", "task", hour.alias("hour")).where("hour is not null").distinct()
+    following = F.lead("hour").over(Window.partitionBy("grp", "task").orderBy("hour"))  # a task has one slot per hour
+    gaps = slots.withColumn("next", following).withColumn("n_missing", F.expr("(unix_seconds(next) - unix_seconds(hour)) div 3600 - 1"))
+    an_hour = F.expr("INTERVAL 1 HOUR")
+    return gaps.where("n_missing > 0").select("grp", "task", (F.col("hour") + an_hour).alias("gap_start"), (F.col("next") - an_hour).alias("gap_end"), "n_missing")
+
+
 def stale_locks(nodes: DataFrame, locks: DataFrame, root: str) -> DataFrame:
     """Locks that guard nothing runnable: ``path, owner, session_id, reason``.
 

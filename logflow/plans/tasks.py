@@ -102,6 +102,10 @@ def task_backlog_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return tk.backlog_by_group(nodes(spark, folder), locks(spark, folder), ROOT)
 
 
+def task_slot_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return tk.slot_gaps(nodes(spark, folder), ROOT)
+
+
 def stale_task_locks(spark: SparkSession, folder: str) -> DataFrame:
     return tk.stale_locks(nodes(spark, folder), locks(spark, folder), ROOT)
 
@@ -221,3 +225,17 @@ lat AS (
 SELECT grp, task, count(*)::BIGINT AS n_completed, avg(h) AS mean_latency_h, max(h) AS max_latency_h
 FROM lat GROUP BY grp, task
 """
+
+# Expected hours of each task that have no slot, gathered into runs.
+SLOT_GAPS_SQL = f"""
+WITH {_TASKS},
+s AS (
+  SELECT DISTINCT grp, task, try_strptime(slot, '%Y.%m.%d.%H') AS h FROM tasks
+  WHERE regexp_full_match(slot, '[0-9]{{4}}(\\.[0-9]{{2}}){{3}}') AND try_strptime(slot, '%Y.%m.%d.%H') IS NOT NULL
+),
+r AS (SELECT grp, task, generate_series(min(h), max(h), INTERVAL 1 HOUR) AS hours FROM s GROUP BY grp, task),
+e AS (SELECT grp, task, unnest(hours) AS h FROM r),
+m AS (SELECT *, row_number() OVER (PARTITION BY grp, task ORDER BY h) AS i FROM e ANTI JOIN s USING (grp, task, h))
+SELECT grp, task, min(h) AS gap_start, max(h) AS gap_end, count(*) AS n_missing
+FROM m GROUP BY grp, task, h - to_hours(i)
+"""

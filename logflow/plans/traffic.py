@@ -89,6 +89,13 @@ def requests_by_client_path(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def path_status_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per URL path and HTTP status, from the topic that logs responses."""
+    parsed = alo.parse_access_log(read_table(spark, folder, "response_records")).where("ts is not null")
+    found = parsed.select(*alo.RECORD_ID, "ts", "path", alo.al.http_status("raw").alias("http_status"))
+    return win.count_by_key(alo.drop_copies(found), ["path", "http_status"])
+
+
 def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's requests in sessions that 30 minutes of silence end."""
     reqs = requests(spark, folder, extra=["key"])

@@ -115,6 +115,7 @@ ACCOUNT_COLUMNS = ("email", "username", "phone", "nickname", "country", "bio", "
 
 SCHEMAS = {
     "topic_records": TOPIC_RECORDS,
+    "response_records": TOPIC_RECORDS,
     "task_nodes": TASK_NODES,
     "task_locks": TASK_LOCKS,
     "task_completions": TASK_COMPLETIONS,

@@ -87,3 +87,35 @@ def test_flagship_plan_has_one_exchange_per_key_and_no_python(spark, sf001):
     plan = api_traffic_batch(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_http_status_is_read_behind_the_uri(spark):
+    from logflow.functions.access_log import http_status
+
+    stamp = "web: 25-03-03 08:00:00 uri"
+    lines = {
+        f"{stamp}[/a] status=404 client=1": 404,
+        f"{stamp}[/a] status=599": 599,
+        f"{stamp}[/a status=500] client=1": None,
+        f"{stamp}[/a] x=[status=500] status=- status=200": None,
+        f"{stamp}[/a] client=1 status=0": None,
+        f"{stamp}[/a] status=600": None,
+        f"{stamp}[/a] status=20": None,
+        f"{stamp}[/a] status=\u0662\u0660\u0660": None,
+        f"{stamp}[/a] status=200 {stamp}[/b] status=301 x": 301,
+        f"{stamp}[/a] status=200\n at x": None,
+        "status=200": None,
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "raw string").select("raw", http_status("raw").alias("status"))
+    assert {r.raw: r.status for r in rows.collect()} == lines
+
+
+def test_status_counts_hold_every_request_of_the_response_topic(spark, sf001):
+    from logflow.operators import access_log as alo
+    from logflow.plans import traffic
+    from logflow.sources.tables import read_table
+
+    counts = traffic.path_status_codes(spark, sf001).collect()
+    requests = alo.counted_requests(alo.parse_access_log(read_table(spark, sf001, "response_records")))
+    assert sum(r.n for r in counts) == requests.count()
+    assert {r.http_status for r in counts} >= {None, 200}

@@ -33,6 +33,7 @@ CASES = [
     (tasks.task_pick, tasks.FIRST_FREE_PENDING_SQL),
     (tasks.next_tasks, tasks.FREE_PENDING_RANKED_SQL),
     (tasks.task_backlog_by_group, tasks.BACKLOG_SQL),
+    (tasks.task_slot_gaps, tasks.SLOT_GAPS_SQL),
     (tasks.stale_task_locks, tasks.STALE_LOCKS_SQL),
     (tasks.task_payload_validation, tasks.PAYLOAD_PROBLEMS_SQL),
     (tasks.task_tree_orphans, tasks.ORPHANS_SQL),
