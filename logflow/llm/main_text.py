@@ -20,6 +20,8 @@ _FURNITURE = re.compile(
     r"notices?|pagination|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# Names that open with these stand for reader comments even where they hold most of a page.
+_COMMENTS = re.compile(r"(?:^|\s)(?:comments?|disqus)", re.I)
 # Elements whose content is not markup, elements never part of a text, and elements without content.
 _RAW = frozenset("script style textarea title xmp noscript template".split())
 _NEVER = frozenset("nav footer aside form button select dialog iframe object svg canvas audio video menu".split()) | _RAW
@@ -36,6 +38,8 @@ class Element:
     tag: str
     parent: Element | None
     dropped: bool = False
+    wrapper_from: float = 1.0  # keep it after all with more than this share of the page's paragraph text
+    prose: int = 0
     score: float = 0.0
     length: int = 0
     linked: int = 0
@@ -80,8 +84,10 @@ def parse(html: str) -> Element:
             close({"p"}, _SCOPE)
         names = " ".join("".join(x) for x in _NAMES.findall(match[3])) if "=" in match[3] else ""
         inside_article = tag == "header" and _within(node, "article")
-        dropped = node.dropped or tag in _NEVER or tag == "header" and not inside_article or tag not in ("html", "body", "article", "main") and bool(_FURNITURE.search(names))
+        dropped = tag in _NEVER or tag == "header" and not inside_article or tag not in ("html", "body", "article", "main") and bool(_FURNITURE.search(names))
         child = Element(tag, node, dropped)
+        if tag == "form" or tag not in _NEVER and tag != "header":
+            child.wrapper_from = 0.95 if _COMMENTS.search(names) else 0.5
         node.children.append(child)
         if tag in _RAW:
             closing = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, end)
@@ -90,9 +96,27 @@ def parse(html: str) -> Element:
             node = child
     if end < len(html):
         node.children.append(html[end:])
+    _keep_wrappers(root)
     return root
 
 
+def _keep_wrappers(root: Element) -> None:
+    """Keep elements named like furniture (``content has-sidebar``) and forms that wrap most of the page's paragraph text."""
+    found, in_paragraph = [root], set()
+    for node in found:
+        if node.tag in _PARAGRAPHS or node.tag in _INLINE and node.parent in in_paragraph:
+            in_paragraph.add(node)
+        found += [x for x in node.children if isinstance(x, Element) and x.tag not in _RAW]
+    for node in reversed(found):
+        if node in in_paragraph:
+            node.prose += sum(len(x.strip()) for x in node.children if isinstance(x, str))
+        if node.parent is not None:
+            node.parent.prose += node.prose
+    for node in found:
+        if node.dropped and node.prose > node.wrapper_from * root.prose:
+            node.dropped = False
+
+
 def _within(node: Element | None, tag: str) -> bool:
     while node is not None and node.tag != tag:
         node = node.parent
@@ -169,7 +193,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
     Left out are menus, page headers and footers, sidebars, notices, adverts,
     forms, scripts, styles and reader comments.  Character references are
-    decoded and white space becomes one space.  A null or empty page has an
+    decoded and white space becomes one space.  An element named like one of these
+    stays if most of the page's paragraphs are in it.  A null or empty page has an
     empty text; a page without paragraphs gives all its text that is no
     furniture.  Columns of these names in ``pages`` are replaced.
     """

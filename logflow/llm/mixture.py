@@ -68,7 +68,7 @@ def mixture(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs:
     the fraction.  Reruns agree.
 
     Returns the documents' decisions (``doc_id, size, source_size, target,
-    copies, taken``) and the plan that :func:`take` applies to the documents.
+    taken, copies``) and the plan that :func:`take` applies to the documents.
     Documents without words have size 0 and are taken like the others.  An
     empty table gives no rows.
     """
@@ -83,7 +83,7 @@ def mixture(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs:
     plan = targets.withColumn("whole", whole.cast("int")).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
     plan = stored(_cuts(sized, plan), "mixing-plan")
     picked = _with_copies(sized, plan, F.col("source"), F.col("order"))
-    return picked.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")), plan
+    return picked.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"), plan
 
 
 def take(docs: DataFrame, plan: DataFrame, seed: int = SEED, id_column: str = "doc_id", source_column: str = "source") -> DataFrame:
