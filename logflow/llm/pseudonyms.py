@@ -9,6 +9,7 @@ still pass the checks.
 from __future__ import annotations
 
 import re
+from calendar import month_name
 from collections.abc import Iterator
 from datetime import date
 from functools import lru_cache
@@ -21,12 +22,15 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 KINDS = ("email", "ip", "phone", "card", "iban", "ssn", "date", "secret")
+_MONTHS = [name[:3].lower() for name in month_name[1:]]
+_MONTH = "(?:" + "|".join(f"{name}|{name[:3]}" for name in month_name[1:]) + ")"
 _PATTERN = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]{1,64}@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<secret>(?<![\w])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\w]))"
     r"|(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))"
-    r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\w/-]))"
+    r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{1,2}/\d{1,2}|\d{1,2}[/.]\d{1,2}[/.]\d{4}"
+    rf"|{_MONTH} \d{{1,2}},? \d{{4}}|\d{{1,2}} {_MONTH} \d{{4}})(?![\w/-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<card>(?<![\w-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w))"
@@ -71,6 +75,15 @@ def _digits(text: str, kind: str, key: bytes, alphabet: str = "0123456789") -> s
     return "".join(reversed(out))
 
 
+@lru_cache(1000)
+def _letters_like(c: str) -> str:
+    """The small letters (and ASCII digits) that can stand for ``c``: those next to it in its script; none for signs."""
+    if c.isascii():
+        return "abcdefghijklmnopqrstuvwxyz0123456789" if c.isalnum() else ""
+    row = ord(c) & ~127
+    return "".join(x for x in map(chr, range(row, row + 128)) if x.isalpha() and x.lower() == x) if c.isalpha() else ""
+
+
 def luhn_valid(digits: str) -> bool:
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -82,8 +95,20 @@ def iban_valid(text: str) -> bool:
 
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.rpartition("@")
-    letters = _digits(name.lower(), "email", key, "abcdefghijklmnopqrstuvwxyz0123456789")
-    return f"{letters}@{host}"
+    alphabets = [_letters_like(c) for c in name.lower()]
+    number, size = 0, 1
+    for c, letters in zip(name.lower(), alphabets):
+        if c in letters:
+            number, size = number * len(letters) + letters.index(c), size * len(letters)
+    if size == 1:
+        return text
+    number, out = permuted(number, size, "email", key), []
+    for c, letters in zip(reversed(name.lower()), reversed(alphabets)):
+        if c in letters:
+            number, place = divmod(number, len(letters))
+            c = letters[place]
+        out.append(c)
+    return f"{''.join(reversed(out))}@{host}"
 
 
 def _ip(text: str, key: bytes) -> str | None:
@@ -132,12 +157,17 @@ def _ssn(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    parts = [int(x) for x in re.split(r"\D", text)]
-    iso = parts[0] > 31
-    month_first = not iso and parts[1] > 12
-    year, month, day = parts if iso else (parts[2], *parts[:2]) if month_first else parts[::-1]
+    word = re.search(r"[^\W\d]+", text)
+    numbers = re.findall(r"\d+", text)
+    parts = [int(x) for x in numbers]
+    if word:
+        order = "dmy" if text[0].isdigit() else "mdy"
+        parts.insert(order.index("m"), _MONTHS.index(word[0][:3].lower()) + 1)
+    else:
+        order = "ymd" if parts[0] > 31 else "mdy" if parts[1] > 12 else "dmy"
+    given = dict(zip(order, parts))
     try:
-        old = new = date(year, month, day)
+        old = new = date(given["y"], given["m"], given["d"])
     except ValueError:
         return None
     if not _FIRST_DAY <= old.toordinal() <= _LAST_DAY:
@@ -145,7 +175,12 @@ def _date(text: str, key: bytes) -> str | None:
     # Days over 12 stay over 12: they tell which of day and month comes first.
     while new is old or (new.day > 12) != (old.day > 12):
         new = date.fromordinal(_FIRST_DAY + permuted(new.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date", key))
-    return new.isoformat() if iso else new.strftime(f"%m{text[2]}%d{text[5]}%Y" if month_first else f"%d{text[2]}%m{text[5]}%Y")
+    width = 1 if word or min(map(len, numbers)) == 1 else 2
+    shown = {"y": str(new.year), "m": f"{new.month:0{width}}", "d": f"{new.day:0{width}}"}
+    if word:
+        shown["m"] = month_name[new.month] if len(word[0]) > 3 else month_name[new.month][:3]
+    values = iter(order)
+    return re.sub(r"\w+", lambda _: shown[next(values)], text)
 
 
 def _secret(text: str, key: bytes) -> str:
@@ -161,7 +196,7 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, dict[str, int]]:
 
     def replace(match: re.Match) -> str:
         new = _REPLACE[match.lastgroup](match[0], key)
-        if new is None:
+        if new is None or new == match[0]:
             return match[0]
         counts[match.lastgroup] = counts.get(match.lastgroup, 0) + 1
         return new
@@ -176,7 +211,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
 
     Kinds: e-mail addresses, IPv4 addresses, telephone numbers, payment cards
     (Luhn check), IBANs (check digits), US social security numbers, dates from
-    1900 to 2099 (day first, or month first if only that fits), and keys of 32 or more hexadecimal digits (not letters alone).  Values that fail
+    1900 to 2099 (year first, day first, or month first if only that fits; months also as English words), and keys of 32 or more hexadecimal digits (not letters alone).  Values that fail
     their check stay.  Adds ``replaced``, a map from kind to count (empty if
     there were none); a null text stays null.  ``key`` fixes the permutations:
     keep it secret, and the same for all runs whose results are to be linked.
