@@ -24,7 +24,7 @@ def test_streamed_and_late_requests_make_up_the_batch_counts(spark, sf001):
     rows = streams.stream_equals_batch_over_batches(spark, sf001).cache()
     assert rows.where(F.col("n_stream") + F.size("late") != F.col("n_batch")).count() == 0
     assert rows.where(F.size("late") > 0).count() > 0
-    assert _rows(rows.select("path", "window_start", "window_end", "n_batch")) == _rows(traffic.api_traffic_batch(spark, sf001))
+    assert _rows(rows.select("path", "window_start", "window_end", F.col("n_batch").alias("n"))) == _rows(traffic.api_traffic_batch(spark, sf001))
 
 
 @pytest.mark.parametrize("newest,late", [(64, []), (65, [0]), (84, [0]), (85, [0, 20]), (200, [0, 20, 40])])
