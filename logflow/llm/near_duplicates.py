@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logflow.llm.components import components
@@ -30,6 +30,10 @@ BAND_SAMPLES = 6
 COMMON_SHARE = 0.02
 # Largest share of the documents by which a common shingle's count can fall short.
 COUNT_ERROR = 0.005
+# A bucket is dealt over one more part for each so many documents.
+PART_ROWS = 256
+# 64-bit words of a document's marks: one bit per slot of the rare shingles' hashes.
+MARK_WORDS = 16
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -37,13 +41,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     Returns ``doc_id, class_id, kept``, one row per input row.  ``class_id`` is
     the smallest id of the class, and only the document of that id is ``kept``.
-    Equal documents are collapsed first.  In each band's bucket some leaders are
-    compared with all documents of other classes; then the leaders leave, classes
-    that were found alike join, and the next round has four times the leaders,
-    until one class is left.  So any two documents of a bucket are compared,
-    unless they are in one class already or too far apart by their distances
-    from a third, and none of alike documents is expanded into all its pairs.
-    Classes join documents linked through others.
+    Equal documents are collapsed first.  In each band's bucket all documents are
+    compared with the one that shares the most buckets with others, which joins
+    most of a group at once.  Documents of a bucket that are in different classes
+    after that are compared with each other, unless their marks (bits of their
+    rare shingles) prove them too different; so no link is lost, and a group of
+    alike documents is not expanded into all its pairs.  Classes join documents
+    linked through others.
 
     Words are runs of letters and digits in any case; punctuation and spacing
     don't count.  A text without words (null and empty ones too) is in a class
@@ -52,7 +56,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     common = common_shingles(docs)
-    signed = stored(docs.mapInArrow(_signer(common), "doc_id long, set_a long, set_b long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(_signer(common), "doc_id long, set_a long, set_b long, bands array<long>, weight double, common_weight double, marks array<long>"), "signatures")
 
     worded = signed.where("bands is not null")
     equal = stored(worded.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "equal-texts")
@@ -71,72 +75,72 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def _verified_links(docs: DataFrame, distinct: DataFrame, common: tuple[np.ndarray, np.ndarray], similarity: float) -> DataFrame:
-    """Pairs ``doc_id, leader`` of different texts that are similar enough."""
-    spark = docs.sparkSession
-    rows = distinct.where("doc_id is not null").select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    rows = rows.withColumns({"class_id": F.col("doc_id"), "n_links": F.lit(0).cast("long"), "distance": F.lit(None).cast("double")})
-    rows = _mixed(rows)
+    """Pairs ``doc_id, other`` of different texts that are similar enough, enough of them to join each class."""
+    distinct = distinct.where("doc_id is not null")
+    rows = distinct.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
+    sizes = stored(rows.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
+    # A large bucket is dealt over several parts, so that no task gets it whole.
+    parts = F.floor(F.col("n") / PART_ROWS) + 1
+    rows = stored(rows.join(sizes, ["band", "bucket"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)), "bucket-rows")
+    in_all_parts = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+    key = ["band", "bucket", "part"]
+
+    members = stored(rows.select("doc_id").distinct(), "bucket-members")
     sets = stored(
-        docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_weigher(common), "doc_id long, shingles binary, weights binary"),
+        docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_weigher(common), "doc_id long, shingles binary, weights binary"),
         "shingle-sets",
     )
-    links, leaders = spark.createDataFrame([], "doc_id long, leader long"), 1
-    while not rows.isEmpty():
-        # Documents with many links come first: they join the most classes.
-        place = F.row_number().over(Window.partitionBy("band", "bucket").orderBy(F.desc("n_links"), "doc_id"))
-        rows = stored(rows.withColumn("place", place), "bucket-places")
-        first = stored(
-            rows.where(F.col("place") <= leaders).select("band", "bucket", *(F.col(c).alias(f"leader_{c}") for c in ("doc_id", "class_id", "distance", "place"))), "leaders"
-        )
-        # Distances obey the triangle inequality: documents at unlike distances from a third are unlike.
-        near = F.coalesce(F.abs(F.col("distance") - F.col("leader_distance")) <= 1 - similarity + 1e-5, F.lit(True))
-        pairs = rows.join(first, ["band", "bucket"]).where((F.col("place") > F.col("leader_place")) & (F.col("class_id") != F.col("leader_class_id")) & near)
-        pair = [F.greatest("doc_id", "leader_doc_id").alias("doc_id"), F.least("doc_id", "leader_doc_id").alias("leader")]
-        judged = stored(_similarities(pairs.select(*pair).distinct(), sets), "similarities")
-        links = stored(links.union(judged.where(F.col("similarity") >= similarity).select("doc_id", "leader")), "similar-pairs")
-        rows = rows.where(F.col("place") > leaders).drop("place")
-        if leaders == 1:
-            # All of a bucket have met its one leader, the smallest id.
-            met = first.select("band", "bucket", F.col("leader_doc_id").alias("leader"))
-            rows = rows.drop("distance").join(met, ["band", "bucket"]).join(judged, ["doc_id", "leader"]).withColumn("distance", 1 - F.col("similarity")).drop("leader", "similarity")
-        rows = _mixed(_classed(rows, links))
-        leaders *= 4
-    return links
-
-
-def _classed(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Renew each document's class and number of links."""
-    classes = components(links, "doc_id", "leader").withColumnRenamed("node", "doc_id")
-    counts = links.select(F.explode(F.array("doc_id", "leader")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
-    known = stored(classes.join(counts, "doc_id"), "linked-documents")
-    rows = rows.drop("class_id", "n_links").join(known, "doc_id", "left")
-    return rows.withColumn("class_id", F.coalesce("component", "doc_id")).withColumn("n_links", F.coalesce("n_links", F.lit(0))).drop("component")
-
-
-def _mixed(rows: DataFrame) -> DataFrame:
-    """Rows of buckets that hold documents of more than one class."""
-    rows = stored(rows, "bucket-rows")
-    mixed = rows.groupBy("band", "bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most").select("band", "bucket")
-    return stored(rows.join(stored(mixed, "mixed-buckets"), ["band", "bucket"]), "buckets")
-
-
-def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Weighted Jaccard similarity of each pair, from both whole sets."""
-    theirs = sets.toDF("leader", "their_shingles", "their_weights")
+    marks = stored(distinct.join(members, "doc_id", "left_semi").select("doc_id", "weight", "common_weight", "marks").dropDuplicates(["doc_id"]), "marks")
+
+    # The document that meets most others, over all its buckets, stands in the middle of its group.
+    met = rows.groupBy("doc_id").agg(F.sum("n").alias("n_met"))
+    hubs = rows.join(met, "doc_id").groupBy("band", "bucket", "n").agg(F.max_by("doc_id", F.struct("n_met", -F.col("doc_id"))).alias("hub"))
+    pairs = rows.join(hubs.select("band", "bucket", "hub", in_all_parts), key).where("doc_id != hub")
+    pairs = stored(pairs.select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("other")).distinct(), "hub-pairs")
+    links = stored(_alike(pairs, sets, similarity), "hub-links")
+
+    # Then all others of a bucket that are not in one class yet, as far as their marks let them be alike.
+    classes = components(links, "doc_id", "other").withColumnRenamed("node", "doc_id")
+    rows = stored(rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("component", "doc_id")).drop("component"), "classed-rows")
+    mixed = rows.groupBy("band", "bucket", "n").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least != most")
+    rows = rows.join(mixed.select("band", "bucket", in_all_parts), key).join(marks, "doc_id")
+    rows = stored(rows, "mixed-buckets")
+    a, b = rows.alias("a"), rows.select("doc_id", "class_id", "band", "bucket", "weight", "common_weight", "marks", in_all_parts).alias("b")
+    same_part = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in key]
+    others = a.join(b, [*same_part, F.col("a.doc_id") > F.col("b.doc_id"), F.col("a.class_id") != F.col("b.class_id"), _can_be_alike(similarity)])
+    others = others.select("a.doc_id", F.col("b.doc_id").alias("other")).distinct().join(pairs, ["doc_id", "other"], "left_anti")
+    return links.unionByName(stored(_alike(stored(others, "other-pairs"), sets, similarity), "other-links"))
+
+
+def _can_be_alike(similarity: float) -> Column:
+    """False only if documents ``a`` and ``b`` are surely less alike than ``similarity``.
+
+    Each mark that differs stands for a rare shingle that one of them has more often.
+    """
+    marks = sum(F.bit_count(F.col("a.marks")[i].bitwiseXOR(F.col("b.marks")[i])) for i in range(MARK_WORDS))
+    differing = _RARE * marks + F.abs(F.col("a.common_weight") - F.col("b.common_weight"))
+    total = F.col("a.weight") + F.col("b.weight")
+    differing = F.greatest(differing, F.abs(F.col("a.weight") - F.col("b.weight")))
+    return differing <= total * ((1 - similarity) / (1 + similarity) + 1e-5)
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose weighted Jaccard similarity, from both whole sets, is high enough."""
+    theirs = sets.toDF("other", "their_shingles", "their_weights")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = []
+            alike = []
             for a, u, b, v in zip(*(batch.column(c) for c in ("shingles", "weights", "their_shingles", "their_weights"))):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 u, v = (np.frombuffer(x.as_buffer(), np.float32).astype(np.float64) for x in (u, v))
                 at = np.minimum(np.searchsorted(b, a), len(b) - 1)
                 same = b[at] == a
                 shared = np.minimum(u[same], v[at[same]]).sum()
-                values.append(shared / (u.sum() + v.sum() - shared))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("leader"), pa.array(values, pa.float64())], ["doc_id", "leader", "similarity"])
+                alike.append(shared >= similarity * (u.sum() + v.sum() - shared))
+            yield batch.select(["doc_id", "other"]).filter(pa.array(alike, pa.bool_()))
 
-    return pairs.join(sets, "doc_id").join(theirs, "leader").mapInArrow(measure, "doc_id long, leader long, similarity double")
+    return pairs.join(sets, "doc_id").join(theirs, "other").mapInArrow(measure, "doc_id long, other long")
 
 
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -252,10 +256,11 @@ def _signer(common: tuple[np.ndarray, np.ndarray]):
             for part, data, offsets in blocks(batch, "text"):
                 n = part.num_rows
                 values, rows, counts = counted(*shingles(data, offsets, SHINGLE_WORDS))
+                weights = _weights(values, counts, common)
                 sets, bands = np.zeros((2, n), np.int64), [None] * n
                 if len(values):
                     firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-                    samples = weighted_samples(values, _weights(values, counts, common), firsts, BANDS * BAND_SAMPLES)
+                    samples = weighted_samples(values, weights, firsts, BANDS * BAND_SAMPLES)
                     keys = np.zeros((BANDS, len(firsts)), np.uint64)
                     for k, sample in enumerate(samples):
                         keys[k // BAND_SAMPLES] = mix(keys[k // BAND_SAMPLES] + sample)
@@ -263,6 +268,23 @@ def _signer(common: tuple[np.ndarray, np.ndarray]):
                         bands[row] = keys[:, i].view(np.int64)
                     for side, salt in enumerate((0x1234567, 0x89ABCDEF)):
                         sets[side, rows[firsts]] = np.add.reduceat(mix(values * U64(2 * salt + 1) + counts.astype(np.uint64)), firsts).view(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets[0]), pa.array(sets[1]), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "set_a", "set_b", "bands"])
+                rare = weights == _RARE * counts
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id"), pa.array(sets[0]), pa.array(sets[1]), pa.array(bands, pa.list_(pa.int64())),
+                        *(pa.array(np.bincount(rows[chosen], weights[chosen], n).astype(np.float64)) for chosen in (weights > 0, ~rare)),
+                        pa.array(list(_marks(values[rare], rows[rare], counts[rare], n)), pa.list_(pa.int64())),
+                    ],
+                    ["doc_id", "set_a", "set_b", "bands", "weight", "common_weight", "marks"],
+                )
 
     return sign
+
+
+def _marks(values: np.ndarray, rows: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` rows the parity, in each slot of hashes, of its shingles' counts."""
+    marks = np.zeros((n, MARK_WORDS), np.uint64)
+    odd = counts % 2 == 1
+    slots = values[odd] % U64(64 * MARK_WORDS)
+    np.bitwise_xor.at(marks, (rows[odd], (slots >> U64(6)).astype(np.int64)), U64(1) << (slots & U64(63)))
+    return marks.view(np.int64)
