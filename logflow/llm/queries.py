@@ -77,8 +77,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
-    return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).drop("kept")
+    """What is left of every document without passages of 400 bytes that occur elsewhere.
+
+    ``kept_text`` is the remaining text; a character that a cut goes through becomes U+FFFD there.
+    """
+    left = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    return left.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 URL_RULES = [
