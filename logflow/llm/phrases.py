language_collocations: end leaves where a longer run of words is rare

Symptom: The shuffle grows with the power 1.30 of the corpus: 179 MB written for 0.10 GB, 1436 MB for 0.51 GB.
Evidence: A leaf ran on over four words if only its pairs were frequent. In 0.51 GB that made 27 million leaf rows and 599 MB in one exchange, nearly all for phrases far too rare to count, and these rows were then shuffled twice more.
Fix: A second reading counts the runs of three and four words whose pairs can all be frequent, in the same table of fixed size. Leaves now end at the last run that can be frequent.
Effect: at 0.6 GB of input CPU 656 -> 558 s, shuffle 1.45 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.87 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 8339 -> 4470 s, shuffle 25.64 -> 14.23 GB, spill 10.02 -> 0.00 GB, read 18.62 -> 19.57 GB, longest task 115 -> 57 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 0.6 GB of input CPU 285 -> 267 s, shuffle 0.27 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 118 -> 126 MB.

@@ -3,10 +3,11 @@
 All counts come from suffix trees of words, cut off at four words.  One tree over
 a whole corpus fits no machine, so it is built in parts:
 
-1. Hashed counts of single words and word pairs, in a table of fixed size, show
-   which prefixes can be frequent.  The table only overestimates.
+1. Hashed counts in a table of fixed size show which prefixes can be frequent:
+   first of single words and word pairs, then of the longer runs whose pairs can all
+   be frequent.  The table only overestimates.
 2. Every word position gives a leaf: the longest run of up to four words from it
-   whose words and pairs can be frequent.  A rare word gives an empty leaf.
+   that can be frequent.  A rare word gives an empty leaf.
 3. Leaves in text order are cut into groups that fit a memory budget.  A prefix
    with more leaves than that is thereby cut at longer prefixes.  Each group
    builds its subtree alone: a node's count is the total of the leaves below it.
@@ -18,8 +19,8 @@ or a line break.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterator
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -64,8 +65,13 @@ class _Words:
         self.goes_on = np.zeros(len(self.starts), dtype=bool)
         self.goes_on[:-1] = (ended[self.starts[1:]] == ended[self.ends[:-1]]) & (self.rows[1:] == self.rows[:-1])
 
-    def pair_hashes(self) -> np.ndarray:
-        return _chained(self.hashes, np.append(self.hashes[1:], U64(0)))
+    def runs(self) -> Iterator[np.ndarray]:
+        """The hashes of all runs of one word, then of two words, and so on, by first word."""
+        hashes = self.hashes
+        yield hashes
+        for k in range(1, MOST_WORDS):
+            hashes = _chained(hashes[:-1], self.hashes[k:])
+            yield hashes
 
 
 def _chained(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -89,8 +95,13 @@ def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
 
 
-def _possible_prefixes(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A table of ``2**bits`` flags: those of every word and pair that occurs ``least`` times are set.
+def _is_flagged(flags: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes & U64((1 << bits) - 1)).astype(np.int64)
+    return (flags[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def _frequent(docs: DataFrame, least: int, bits: int, runs: Callable[[_Words], list[np.ndarray]]) -> np.ndarray:
+    """A table of ``2**bits`` flags: those of all ``runs`` (hashes) that occur ``least`` times are set.
 
     Tasks exchange their counts as packed arrays, one per range of the table.
     """
@@ -107,7 +118,7 @@ def _possible_prefixes(docs: DataFrame, least: int, bits: int) -> np.ndarray:
         slots, size = [], 0
         for batch in batches:
             for _, words in _texts_of(batch):
-                slots.append((np.concatenate((words.hashes, words.pair_hashes()[words.goes_on])) & mask).astype(np.uint32))
+                slots.append((np.concatenate(runs(words)) & mask).astype(np.uint32))
                 size += len(slots[-1])
                 if size >= SLOTS_AT_ONCE:
                     yield packed(slots)
@@ -131,28 +142,42 @@ def _possible_prefixes(docs: DataFrame, least: int, bits: int) -> np.ndarray:
     return table.reshape(-1)
 
 
+def _possible_prefixes(docs: DataFrame, least: int, bits: int) -> np.ndarray:
+    """A table of ``2**bits`` flags: those of every run of up to four words that occurs ``least`` times are set."""
+
+    def words_and_pairs(words: _Words) -> list[np.ndarray]:
+        single, pairs = islice(words.runs(), 2)
+        return [single, pairs[words.goes_on[:-1]]]
+
+    short = _frequent(docs, least, bits, words_and_pairs)
+
+    def longer_runs(words: _Words) -> list[np.ndarray]:
+        _, pairs, *longer = words.runs()
+        wanted, found = words.goes_on[:-1] & _is_flagged(short, bits, pairs), []
+        for hashes in longer:
+            wanted = wanted[:-1] & wanted[1:]  # all pairs within the run can be frequent
+            found.append(hashes[wanted])
+        return found
+
+    return short | _frequent(docs, least, bits, longer_runs)
+
+
 def _leaves(docs: DataFrame, possible: np.ndarray, bits: int) -> DataFrame:
     """How often each run of words starts a suffix: ``lang, phrase, n``; a space follows each word."""
-    mask = U64((1 << bits) - 1)
-
-    def is_possible(hashes: np.ndarray) -> np.ndarray:
-        slot = (hashes & mask).astype(np.int64)
-        return (possible[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words in _texts_of(batch):
                 if not len(words.starts):
                     continue
-                pairs = np.concatenate((words.goes_on & is_possible(words.pair_hashes()), np.zeros(MOST_WORDS, dtype=bool)))
-                n = len(words.starts)
-                on = is_possible(words.hashes)
-                depth, key = np.zeros(n, dtype=np.int64), mix(np.zeros(n, dtype=np.uint64) + mix(part.column("lang_hash").to_numpy(zero_copy_only=False).view(np.uint64))[words.rows])
-                following = np.concatenate((words.hashes, np.zeros(MOST_WORDS, dtype=np.uint64)))
-                for k in range(MOST_WORDS):
-                    key = np.where(on, _chained(key, following[k : k + n]), key)
-                    depth += on
-                    on = on & pairs[k : k + n]
+                depth = np.zeros(len(words.starts), dtype=np.int64)
+                key = mix(mix(part.column("lang_hash").to_numpy(zero_copy_only=False).view(np.uint64)))[words.rows]
+                at = np.arange(len(depth))
+                for k, hashes in enumerate(words.runs()):
+                    at = at[at < len(hashes)]
+                    at = at[words.goes_on[at + k - 1]] if k else at
+                    at = at[_is_flagged(possible, bits, hashes[at])]
+                    depth[at], key[at] = k + 1, hashes[at]
                 _, firsts, counts = np.unique(key, return_index=True, return_counts=True)
                 word = _runs(firsts, depth[firsts])
                 sizes = words.ends[word] - words.starts[word] + 1

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from logflow.llm import phrases
@@ -73,3 +74,12 @@ def test_subtree_totals_its_leaves():
     leaves = pa.table({"lang": ["en", "en", "en", "fr"], "phrase": ["", "a ", "a b ", "a b "], "n": [5, 1, 2, 4]})
     nodes = {(r["lang"], r["phrase"]): r["n"] for r in phrases.subtree(leaves).to_pylist()}
     assert nodes == {("en", ""): 8, ("en", "a "): 3, ("en", "a b "): 2, ("fr", ""): 4, ("fr", "a "): 4, ("fr", "a b "): 4}
+
+
+def test_leaves_end_where_a_run_of_frequent_pairs_is_rare(spark):
+    rows = [(1, None, "a b")] * 9 + [(1, None, "b c")] * 9 + [(1, None, "a b c"), (1, None, "A b, c"), (1, None, None), (2, None, "rare")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    texts = docs.select(F.lit("und").alias("lang"), F.lit(7).cast("long").alias("lang_hash"), "text")
+    leaves = phrases._leaves(texts, phrases._possible_prefixes(texts, 5, 22), 22)
+    assert {r.phrase: r.n for r in leaves.collect()} == {"a b ": 11, "b ": 10, "b c ": 10, "c ": 11, "": 1}
+    assert {(r.lang, r.phrase): r.n for r in phrases.phrase_counts(docs, 5, bits=22).collect()} == {("und", ""): 43, ("und", "a"): 11, ("und", "b"): 20, ("und", "c"): 11, ("und", "a b"): 11, ("und", "b c"): 10}
