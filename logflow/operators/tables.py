choose_composite_key: keep the distinct records and measure keys by value

Symptom: For 0.05 GB of topic records the job writes 438 MB of shuffle data and reads 543 MB.
Evidence: The records were deduplicated once to measure the keys and again to sort them, 106 MB each time, and sampling the sort ranges read that exchange twice. Measuring shuffled a random 32-byte digest per record and key, 120 MB that do not compress.
Fix: The distinct records are written once and read back for both steps. Each key groups its own columns by value; only texts and bytes of 32 bytes or more are grouped by digest. Rows with a null in the key combine before the shuffle.
Effect: at 1 GB of input CPU 420 -> 362 s, shuffle 4.46 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 1715 -> 1414 s, shuffle 26.65 -> 15.13 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 15.40 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 400 -> 385 s, shuffle 4.46 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 2.54 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -8,12 +8,18 @@ data itself is one distributed aggregate.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The largest row, in bytes, that the string columns of one row may use together.
 ROW_BYTE_LIMIT = 65_532
 
+# Types of few bytes whose values are equal in a group only if they are the same.
+_GROUPED_AS_THEY_ARE = ("boolean", "tinyint", "smallint", "int", "bigint", "date", "timestamp")
+
 
 def _declared(schema_columns: DataFrame, table: str) -> list:
     rows = schema_columns.filter(F.col("table_name") == table).collect()
@@ -87,24 +93,32 @@ def choose_composite_key(df: DataFrame, candidates: list[tuple[str, list[str]]])
 
     ``n_null`` counts rows with a null in any of the key's columns, ``n_duplicate``
     those beyond the first of each combination without nulls.  The first key with
-    neither is chosen.  One pass measures all keys: a row gives one digest of its
-    values per key, null if one of them is, and equal digests are counted map-side.
+    neither is chosen.  Each key reads only its own columns of ``df`` and counts equal
+    values map-side.
     """
-    columns = {c for _, key in candidates for c in key}
-
-    def exact(column: str, kind: str) -> Column:
-        """The value as bytes or text; a timestamp's text would repeat when clocks go back."""
-        value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
-        return value if kind == "binary" else value.cast("string")
-
-    # Hashes of single values keep ("ab", "c") apart from ("a", "bc").
-    values = df.select(*[F.sha2(exact(c, kind), 256).alias(c) for c, kind in df.dtypes if c in columns])
-    digests = F.array(*[F.unhex(F.sha2(F.concat(*key), 256)) for _, key in candidates])
-    counts = values.select(F.posexplode(digests).alias("index", "digest")).groupBy("index", "digest").agg(F.count(F.lit(1)).alias("n"))
-    is_null = F.col("digest").isNull()
-    measured = counts.groupBy("index").agg(F.sum(F.when(is_null, F.col("n")).otherwise(0)).alias("n_null"), F.sum(F.when(~is_null, F.col("n") - 1).otherwise(0)).alias("n_duplicate"))
-    found = {r["index"]: (r["n_null"], r["n_duplicate"]) for r in measured.collect()}  # one row per key
-    figures = [found.get(i, (0, 0)) for i in range(len(candidates))]
+    kinds = dict(df.dtypes)
+
+    def exact(column: str) -> Column:
+        """The value in 32 bytes at most, so that grouping tells apart whatever differs.
+
+        As text, 0.0 and -0.0 differ.  Only digests have 32 bytes, so none equals a short value.
+        """
+        if kinds[column] in _GROUPED_AS_THEY_ARE:
+            return F.col(column)
+        value = F.col(column) if kinds[column] == "binary" else F.col(column).cast("string").cast("binary")
+        return F.when(F.octet_length(value) < 32, value).otherwise(F.unhex(F.sha2(value, 256)))
+
+    def measured(index: int, key: list[str]) -> DataFrame:
+        # All rows with a null fall into one group, which is null throughout.
+        whole = reduce(and_, [F.col(c).isNotNull() for c in key])
+        counts = df.groupBy(*[F.when(whole, exact(c)).alias(f"value_{i}") for i, c in enumerate(key)]).agg(F.count(F.lit(1)).alias("n"))
+        is_null = F.col("value_0").isNull()
+        n_null, n_duplicate = F.sum(F.when(is_null, F.col("n")).otherwise(0)), F.sum(F.when(~is_null, F.col("n") - 1).otherwise(0))
+        return counts.agg(n_null.alias("n_null"), n_duplicate.alias("n_duplicate")).select(F.lit(index).alias("index"), "n_null", "n_duplicate").na.fill(0)
+
+    one_row_each = [measured(i, key) for i, (_, key) in enumerate(candidates)]
+    found = {r["index"]: (r["n_null"], r["n_duplicate"]) for r in reduce(DataFrame.union, one_row_each).collect()} if candidates else {}
+    figures = [found[i] for i in range(len(candidates))]
     first = next((i for i, pair in enumerate(figures) if pair == (0, 0)), None)
     rows = [(i + 1, name, key, *figures[i], i == first) for i, (name, key) in enumerate(candidates)]
     return df.sparkSession.createDataFrame(rows, "position int, candidate string, key_columns array<string>, n_null long, n_duplicate long, chosen boolean")

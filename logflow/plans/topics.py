@@ -92,8 +92,13 @@ RECORD_KEYS = [
 
 
 def choose_composite_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose the key of the topic's distinct records and store them in its order."""
-    records = tp.dedupe_records(topic_records(spark, folder))
+    """Choose the key of the topic's distinct records and store them in its order.
+
+    The distinct records are written once and read back, both to measure the keys and to sort.
+    """
+    distinct, path = tp.dedupe_records(topic_records(spark, folder)), run_folder(spark, "distinct-records") + "/records"
+    distinct.write.parquet(path)
+    records = spark.read.schema(distinct.schema).parquet(path)
     report = tb.choose_composite_key(records, RECORD_KEYS)
     chosen = report.where("chosen").first()
     if chosen is not None:

@@ -183,6 +183,24 @@ def test_composite_keys_count_nulls_and_repeats_of_whole_combinations(spark):
     assert [r.chosen for r in tb.choose_composite_key(df.limit(0), [("ab", ["a", "b"]), ("n", ["n"])]).collect()] == [True, False]
 
 
+def test_composite_keys_tell_apart_long_texts_and_signed_zeros(spark):
+    long = "x" * 40
+    rows = [(long + "a", 0.0, b"k" * 32), (long + "b", 0.0, b"k" * 32), (long + "a", -0.0, b"k" * 31), (long + "a", 0.0, None), ("", float("nan"), b""), ("", float("nan"), b"")]
+    df = spark.createDataFrame(rows, "t string, d double, b binary")
+    report = tb.choose_composite_key(df, [("td", ["t", "d"]), ("b", ["b"]), ("tdb", ["t", "d", "b"])]).collect()
+    assert [(r.n_null, r.n_duplicate) for r in report] == [(0, 2), (1, 2), (1, 1)]
+    assert not any(r.chosen for r in report)
+
+
+def test_keys_are_measured_and_records_sorted_without_deduplicating_again(spark, tiny, monkeypatch):
+    plans = []
+    for step in ("choose_composite_key", "write_key_ordered"):
+        run = getattr(tb, step)
+        monkeypatch.setattr(tb, step, lambda df, *args, run=run: (plans.append(df._jdf.queryExecution().executedPlan().toString()), run(df, *args))[1])
+    assert topics.choose_composite_key(spark, tiny).where("chosen").count() == 1
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_files_have_disjoint_ranges_of_a_composite_key(spark, tiny, scratch):
     key = ["topic", "partition", "offset"]
     records = tp.dedupe_records(topics.topic_records(spark, tiny))
