account_change_feed: cut only rows that change very often into blocks

Symptom: For 0.05 GB of tables the job writes 330 MB of shuffle data and reads 373 MB.
Evidence: To find the row before each change, the log is cut into blocks of 2^20 sequence numbers. Real sequence numbers lie far apart, so nearly every change had a block of its own. Its whole image was then shuffled three times over: as the edge of a block, through the window over edges, and again into the next block.
Fix: A narrow count finds the rows with more than 65,536 changes. Only these are cut into blocks; all others keep their changes together in one window. The list of such rows is broadcast and has at most one entry for 65,536 changes. Where a sequence number repeats, the window now orders by the carried values, as edges always did.
Effect: at 1 GB of input CPU 371 -> 348 s, shuffle 3.34 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.94 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 243 -> 210 MB; at 6 GB of input CPU 1248 -> 1099 s, shuffle 20.00 -> 9.56 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.57 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 348 -> 341 s, shuffle 3.34 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.94 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 243 -> 210 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logflow.functions.json_text import whole_json
 from logflow.operators.access_log import drop_copies
-from logflow.operators.ordered import with_neighbor
+from logflow.operators.ordered import crowded_keys, with_neighbor
 
 CHANGE_OPS = ("INSERT", "UPDATE", "DELETE")
 CHANGE_KEY = ["tbl", "row_id"]
@@ -117,7 +117,8 @@ def change_messages(base: DataFrame, changes: DataFrame, key: str, columns: list
     once = drop_copies(changes.select("row_id", "seq", "op", "ts", "row_after"))
     logged = once.select("row_id", "seq", "op", "ts", row_image("row_after", columns).alias("image"))
     stored = base.select(F.col(key).alias("row_id"), F.lit(-(1 << 62)).alias("seq"), F.lit("BASE").alias("op"), F.lit(None).cast("timestamp").alias("ts"), image.alias("image"))
-    steps = with_neighbor(logged.unionByName(stored), ["row_id"], "seq", "prev", carry=["op", "image"]).where("op <> 'BASE'")
+    often_changed = crowded_keys(changes, ["row_id"])
+    steps = with_neighbor(logged.unionByName(stored), ["row_id"], "seq", "prev", carry=["op", "image"], crowded=often_changed).where("op <> 'BASE'")
 
     def row(op: str, image: str, name: str) -> Column:
         members = F.struct(F.col("row_id").alias(key), *[F.col(image)[c].alias(c) for c in columns])

@@ -57,6 +57,24 @@ def test_published_texts_keep_nulls_and_unicode(spark):
     ]
 
 
+def test_rows_changed_often_get_the_same_messages(spark, monkeypatch):
+    base = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (3, None), (9, "unchanged")], "id long, email string")  # id 1 comes twice
+    changes = [(i % 3 + 1 if i % 2 else 1, i << 19, "DELETE" if i % 7 == 0 else "UPDATE", None if i % 5 == 0 else json.dumps({"email": f"e{i}"})) for i in range(1, 60)] + [(4, 7, "INSERT", "{}")]
+    log = spark.createDataFrame(changes * 2, "row_id long, seq long, op string, row_after string").withColumn("ts", F.lit("2025-03-03 00:00:00Z").cast("timestamp"))
+
+    def messages():
+        found = cl.change_messages(base, log, "id", ["email"])
+        rows = sorted(map(tuple, found.collect()))
+        return rows, found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0].count("Window [")
+
+    whole, windows = messages()
+    assert len(whole) == 60 and json.loads(whole[2][2])["before"] == {"id": 1, "email": "b"}
+    assert windows == 1  # no row is changed often, so none is looked at for edges
+    monkeypatch.setattr(cl, "crowded_keys", lambda df, keys, real=cl.crowded_keys: real(df, keys, 30))
+    cut, windows = messages()
+    assert cut == whole and windows > 1
+
+
 SCHEMA = "table_name string, column_name string, ordinal int, data_type string, char_length int, is_nullable boolean, index_name string, index_order int"
 
 

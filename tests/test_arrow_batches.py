@@ -91,3 +91,15 @@ def test_neighbours_do_not_depend_on_block_width(spark, sf001):
             sorted(map(str, with_neighbor(ids, ["tbl", "row_id"], "seq", direction, ["op"], block_bits=bits).collect())) for bits in (40, 3)
         )
         assert wide == narrow
+
+
+def test_neighbours_are_the_same_when_only_crowded_keys_are_cut(spark):
+    from logflow.operators.ordered import crowded_keys, with_neighbor
+
+    rows = [(key, i * 3, f"v{i}") for key, n in ((None, 20), ("a", 20), ("b", 5)) for i in range(n)]
+    df = spark.createDataFrame(rows, "key string, at long, value string")
+    crowded = crowded_keys(df, ["key"], 10)
+    assert {r.key for r in crowded.collect()} == {None, "a"}
+    for direction in ("prev", "next"):
+        every, some = (sorted(map(str, with_neighbor(df, ["key"], "at", direction, ["value"], 3, keys).collect())) for keys in (None, crowded))
+        assert every == some and len(some) == len(rows)
